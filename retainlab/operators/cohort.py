@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainlab.functions.columns import as_date, days_before, to_date
+from retainlab.operators.ranking import global_rank, hash_uniform, with_scalars
 
 DEFAULT_SNAPSHOT = "2024-10-27"
 UPLIFT_SNAPSHOT = "2024-06-24"
@@ -151,3 +152,37 @@ def uplift_dataset(current: DataFrame, campaigns_first: DataFrame, ground_truth:
     return (camp.join(coh, "user_id").join(truth, "user_id", "left")
             .select("user_id", "treatment", "outcome", "campaign_type", "campaign_date",
                     "true_persuadability", "tenure_at_snapshot"))
+
+
+# Campaign types and their shares in a new experiment, in assignment order.
+CAMPAIGN_TYPE_SHARES = [("email", 0.35), ("push_notification", 0.25), ("discount_offer", 0.25),
+                        ("upgrade_offer", 0.15)]
+
+
+def assign_experiment(current: DataFrame, day: str | dt.date = "2024-07-01", seed: int = 42,
+                      share: float = 0.3, cap: int = 60_000, end: str | dt.date = OBSERVATION_END) -> DataFrame:
+    """Draw an experiment cohort from users active on ``day`` and assign arms and campaign types.
+
+    Eligible users signed up before ``day`` and end (churn or ``end``) after
+    it.  Exactly ``min(floor(share * n), cap)`` of them are drawn uniformly
+    without replacement; arms are 50/50 and campaign types follow
+    :data:`CAMPAIGN_TYPE_SHARES`.  Every draw is a seeded hash of ``user_id``,
+    so the same seed gives the same rows on any partitioning.
+    """
+    d, e = as_date(day), as_date(end)
+    stop = F.coalesce(F.col("churn_date"), e)
+    eligible = current.where((F.col("signup_date") < d) & (d < stop)).select("user_id")
+    n = eligible.agg(F.count(F.lit(1)).alias("_n"))
+    take = F.least(F.floor(F.col("_n") * F.lit(share)), F.lit(cap))
+    ranked = global_rank(eligible.withColumn("_u", hash_uniform(seed, "user_id", salt="experiment")),
+                         [F.col("_u"), F.col("user_id")], "_r")
+    drawn = with_scalars(ranked, n).where(F.col("_r") <= take)
+    arm = (hash_uniform(seed, "user_id", salt="arm") < 0.5).cast("int")
+    u = hash_uniform(seed, "user_id", salt="campaign-type")
+    ctype = None
+    cum = 0.0
+    for name, p in CAMPAIGN_TYPE_SHARES:
+        cum += p
+        ctype = (F.when(u < cum, name) if ctype is None else ctype.when(u < cum, name))
+    ctype = ctype.otherwise(CAMPAIGN_TYPE_SHARES[-1][0])
+    return drawn.select("user_id", arm.alias("treatment"), ctype.alias("campaign_type"))
