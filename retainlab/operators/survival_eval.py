@@ -1,18 +1,21 @@
 """Evaluating churn-risk scores against censored churn times.
 
 Durations are whole days on a small grid (the follow-up is about two months),
-which lets Harrell's concordance run as counts per risk value and event time
-with running sums in risk order, never as a join of all pairs.
+which lets Harrell's concordance run over risk-sorted partitions with
+duration histograms instead of a join of all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainlab.operators.ranking import exact_quantiles, global_rank, with_scalars
+from retainlab.operators.ranking import exact_quantiles, with_scalars
+from retainlab.session import checkpoint_dir
 
 RISK_TIERS = ["Low", "Moderate", "Elevated", "High", "Critical"]
 CURVE_DAYS = [1, 3, 7, 14, 21, 30, 45, 60, 65]
@@ -20,42 +23,121 @@ MAX_EVENT_TIMES = 2000
 
 
 def concordance_index(rows: DataFrame, risk: str = "risk_score", duration: str = "duration",
-                      event: str = "event") -> DataFrame:
+                      event: str = "event", partitions: int | None = None) -> DataFrame:
     """Harrell's C: one row with n, comparable_pairs and c_index.
 
     An event row pairs with every row of longer duration and with censored
     rows of equal duration; it is concordant when its risk is higher, and a
-    tied risk counts one half.  For each distinct event time ``T`` the rows
-    that pair with events at ``T`` are counted per risk value; running sums of
-    those counts in ascending risk order give, for every event, how many
-    partners have lower risk.  Work is rows times distinct event times.
+    tied risk counts one half.
+
+    Rows are first counted per (risk, duration, event), then range-partitioned
+    and sorted by risk (equal risks share a partition).  A histogram of
+    durations per partition, turned into prefix sums on the driver (partitions
+    times distinct durations, checked), tells each partition how many rows of
+    each duration have lower risk in earlier partitions; one vectorised pass
+    per partition adds the rows before it.  No pair of rows is ever formed.
     """
-    d, e = F.col(duration), F.col(event).cast("boolean")
-    times = [r[0] for r in rows.where(e).select(d).distinct().orderBy(d).limit(MAX_EVENT_TIMES + 1).collect()]
-    if len(times) > MAX_EVENT_TIMES:
-        raise ValueError("put durations on a grid of at most %d event times first" % MAX_EVENT_TIMES)
+    spark = rows.sparkSession
+    base = rows.select(F.col(risk).cast("double").alias("r"), F.col(duration).cast("long").alias("d"),
+                       F.col(event).cast("boolean").alias("e")).where(F.col("r").isNotNull() & F.col("d").isNotNull())
+    grid = [r[0] for r in base.select("d").distinct().orderBy("d").limit(MAX_EVENT_TIMES + 1).collect()]
+    if len(grid) > MAX_EVENT_TIMES:
+        raise ValueError("put durations on a grid of at most %d values first" % MAX_EVENT_TIMES)
+    pos = {d: i for i, d in enumerate(grid)}
     n_rows = rows.agg(F.count(F.lit(1)).alias("n"))
-    if not times:
+    g = len(grid)
+    if g == 0:
         return n_rows.select("n", F.lit(0).cast("bigint").alias("comparable_pairs"),
                              F.lit(None).cast("double").alias("c_index"))
-    partner = {f"a{i}": ((d > t) | ((d == t) & ~e)).cast("long") for i, t in enumerate(times)}
-    ev = {f"v{i}": ((d == t) & e).cast("long") for i, t in enumerate(times)}
-    per_risk = rows.groupBy(F.col(risk).alias("r")).agg(
-        *[F.sum(c).alias(k) for k, c in partner.items()], *[F.sum(c).alias(k) for k, c in ev.items()])
-    ranked = global_rank(per_risk, [F.col("r")], "_rank",
-                         running={f"cum_{k}": F.col(k) for k in partner})
-    totals = per_risk.agg(*[F.sum(k).alias(f"tot_{k}") for k in partner])
-    c = with_scalars(ranked, totals)
-    conc = F.lit(0.0)
-    comp = F.lit(0)
-    for i in range(len(times)):
-        below = F.col(f"cum_a{i}") - F.col(f"a{i}")  # strictly lower risk
-        conc = conc + F.col(f"v{i}") * (below + 0.5 * F.col(f"a{i}"))
-        comp = comp + F.col(f"v{i}") * F.col(f"tot_a{i}")
-    agg = c.agg(F.sum(conc).alias("conc"), F.sum(comp).alias("comparable_pairs"))
-    return with_scalars(n_rows, agg).select(
-        "n", F.col("comparable_pairs").cast("bigint").alias("comparable_pairs"),
-        F.when(F.col("comparable_pairs") > 0, F.col("conc") / F.col("comparable_pairs")).alias("c_index"))
+    index = F.element_at(F.create_map(*[x for d in grid for x in (F.lit(d), F.lit(pos[d]))]), F.col("d"))
+    compact = base.groupBy("r", "d", "e").agg(F.count(F.lit(1)).alias("w")).withColumn("gi", index.cast("int"))
+    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = compact.repartitionByRange(nparts, "r").sortWithinPartitions("r")
+    checkpoint_dir(spark)
+    ordered = ordered.checkpoint(eager=True).withColumn("pid", F.spark_partition_id())
+
+    hist = ordered.groupBy("pid", "gi", "e").agg(F.sum("w").alias("w")).collect()
+    n_parts = ordered.rdd.getNumPartitions()
+    all_h = np.zeros((n_parts, g))
+    cens_h = np.zeros((n_parts, g))
+    ev_h = np.zeros(g)
+    for row in hist:
+        all_h[row["pid"], row["gi"]] += row["w"]
+        if row["e"]:
+            ev_h[row["gi"]] += row["w"]
+        else:
+            cens_h[row["pid"], row["gi"]] += row["w"]
+    before_all = np.vstack([np.zeros(g), np.cumsum(all_h, axis=0)[:-1]])
+    before_cens = np.vstack([np.zeros(g), np.cumsum(cens_h, axis=0)[:-1]])
+    tot_all, tot_cens = all_h.sum(axis=0), cens_h.sum(axis=0)
+    above = np.concatenate([np.cumsum(tot_all[::-1])[::-1][1:], [0.0]])  # rows of strictly longer duration
+    comparable = float(np.sum(ev_h * (above + tot_cens)))
+
+    def count_partition(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        if pdf.empty:
+            return
+        pid = int(pdf["pid"].iloc[0])
+        acc_all, acc_cens = before_all[pid].copy(), before_cens[pid].copy()
+        conc = _partition_concordance(pdf, acc_all, acc_cens, g)
+        yield pd.DataFrame({"conc": [conc]})
+
+    conc = ordered.select("pid", "r", "gi", "e", "w").mapInPandas(count_partition, "conc double")
+    total = conc.agg(F.coalesce(F.sum("conc"), F.lit(0.0)).alias("conc"))
+    return n_rows.crossJoin(total).select(  # two single-row aggregates
+        "n", F.lit(int(comparable)).cast("bigint").alias("comparable_pairs"),
+        (F.col("conc") / F.lit(comparable) if comparable > 0 else F.lit(None).cast("double")).alias("c_index"))
+
+
+def _partition_concordance(pdf, acc_all, acc_cens, g: int, chunk_rows: int = 50_000) -> float:
+    """Concordant weight of one risk-sorted partition given the histograms of lower-risk rows before it."""
+    pdf = pdf.sort_values("r", kind="stable").reset_index(drop=True)
+    r = pdf["r"].to_numpy()
+    gi = pdf["gi"].to_numpy().astype(np.int64)
+    e = pdf["e"].to_numpy().astype(bool)
+    w = pdf["w"].to_numpy().astype(np.float64)
+    starts = np.flatnonzero(np.r_[True, r[1:] != r[:-1]])  # first row of each tie group
+    bounds = list(starts) + [len(r)]
+    conc = 0.0
+    i = 0
+    while i < len(bounds) - 1:
+        j = i
+        while j < len(bounds) - 1 and bounds[j + 1] - bounds[i] < chunk_rows:
+            j += 1
+        j = max(j, i + 1)
+        lo, hi = bounds[i], bounds[j]
+        sl = slice(lo, hi)
+        m = hi - lo
+        oh_all = np.zeros((m, g))
+        oh_all[np.arange(m), gi[sl]] = w[sl]
+        oh_cens = np.where(~e[sl][:, None], oh_all, 0.0)
+        grp = np.searchsorted(np.array(bounds[i:j + 1]) - lo, np.arange(m), side="right") - 1
+        first = np.array(bounds[i:j]) - lo
+        cum_all = acc_all + np.vstack([np.zeros(g), np.cumsum(oh_all, axis=0)])
+        cum_cens = acc_cens + np.vstack([np.zeros(g), np.cumsum(oh_cens, axis=0)])
+        below_all = cum_all[first][grp]  # rows of strictly lower risk, per duration
+        below_cens = cum_cens[first][grp]
+        last = np.array(bounds[i + 1:j + 1]) - lo
+        tie_all = (cum_all[last] - cum_all[first])[grp]
+        tie_cens = (cum_cens[last] - cum_cens[first])[grp]
+        rows_ix = np.arange(m)
+        gk = gi[sl]
+
+        def longer(hist):
+            suffix = np.cumsum(hist[:, ::-1], axis=1)[:, ::-1]
+            return np.where(gk + 1 < g, suffix[rows_ix, np.minimum(gk + 1, g - 1)], 0.0)
+
+        partners_lower = longer(below_all) + below_cens[rows_ix, gk]
+        partners_tied = longer(tie_all) + tie_cens[rows_ix, gk]
+        ev_w = np.where(e[sl], w[sl], 0.0)
+        conc += float(np.sum(ev_w * (partners_lower + 0.5 * partners_tied)))
+        acc_all = cum_all[-1]
+        acc_cens = cum_cens[-1]
+        i = j
+    return conc
 
 
 def tier_edges(scored: DataFrame, risk: str = "risk_score") -> DataFrame:

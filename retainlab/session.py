@@ -18,7 +18,7 @@ _OUTPUT_CONF = "spark.retainlab.output.dir"
 
 
 def build_session(app_name: str = "retainlab", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Return a session tuned for the retention jobs.
 
     Adaptive execution coalesces small shuffles and splits skewed join
@@ -37,6 +37,8 @@ def build_session(app_name: str = "retainlab", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
