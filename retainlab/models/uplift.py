@@ -19,7 +19,9 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainlab.models.common import feature_array
+from retainlab.models.common import feature_array, materialise
+from retainlab.models.forests import fit_causal_forest, fit_uplift_forest
+from retainlab.operators.ranking import hash_uniform
 
 
 @dataclass(frozen=True)
@@ -148,3 +150,62 @@ class XLearner:
         v = _pred(self.tau1, v, "_tau1")
         effect = F.col("propensity") * F.col("_tau0") + (1 - F.col("propensity")) * F.col("_tau1")
         return v.drop("features").withColumn("uplift", -effect).drop("_tau0", "_tau1")
+
+
+NUISANCE = BoostSettings(50, 3, 0.1, 1.0, 1.0)
+
+
+def residualise(train: DataFrame, features: Sequence[str], folds: int = 2, seed: int = 42,
+                settings: BoostSettings = NUISANCE) -> DataFrame:
+    """Cross-fitted residuals ``y_res = y - m(x)`` and ``t_res = t - e(x)``.
+
+    Rows fall into folds by a hash of ``user_id``; each fold is predicted by
+    outcome and treatment models fitted on the other folds (all fits run
+    concurrently).
+    """
+    rows = with_vector(train, features).withColumn(
+        "_fold", F.floor(hash_uniform(seed, "user_id", salt="fold") * folds).cast("int"))
+    fits = []
+    for k in range(folds):
+        other = rows.where(F.col("_fold") != k)
+        fits.append(lambda o=other: settings.regressor().fit(o.withColumn("label", F.col("outcome").cast("double"))))
+        fits.append(lambda o=other: settings.regressor().fit(o.withColumn("label", F.col("treatment").cast("double"))))
+    models = in_parallel(*fits)
+    parts = []
+    for k in range(folds):
+        m, e = models[2 * k], models[2 * k + 1]
+        fold = _pred(m, rows.where(F.col("_fold") == k), "_m")
+        fold = _pred(e, fold, "_e")
+        parts.append(fold.withColumns({"y_res": F.col("outcome") - F.col("_m"),
+                                       "t_res": F.col("treatment") - F.col("_e")}).drop("_m", "_e"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.drop("features", "_fold")
+
+
+@dataclass
+class UpliftForestLearner:
+    """KL-divergence uplift forest (200 trees, depth 6, leaves of at least 100 rows)."""
+    forest: object
+
+    @staticmethod
+    def fit(train: DataFrame, features: Sequence[str]) -> "UpliftForestLearner":
+        return UpliftForestLearner(fit_uplift_forest(train, features))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.join(self.forest.transform(df), "user_id")
+
+
+@dataclass
+class CausalForestLearner:
+    """Honest causal forest on cross-fitted residuals; uplift is the negated treated-minus-control effect."""
+    forest: object
+
+    @staticmethod
+    def fit(train: DataFrame, features: Sequence[str]) -> "CausalForestLearner":
+        res = materialise(residualise(train, features))
+        return CausalForestLearner(fit_causal_forest(res, features))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.join(self.forest.transform(df), "user_id")

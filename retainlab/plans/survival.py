@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retainlab.models.common import materialise, model_features
 from retainlab.models.cox import CoxModel, fit_cox, hazard_ratios
+from retainlab.models.forests import BoostedSurvival, fit_boosted_survival, fit_survival_forest
+from retainlab.models.uplift import in_parallel
 from retainlab.operators import cohort as C
 from retainlab.operators import features as FE
 from retainlab.operators.current import current_users
 from retainlab.operators.ranking import stratified_split
-from retainlab.operators.survival_eval import CURVE_DAYS, concordance_index, risk_tiers
+from retainlab.operators.survival_eval import CURVE_DAYS, concordance_index, curves_by_outcome, risk_tiers
+from retainlab.session import output_dir
+from retainlab.sources.sinks import write_parquet
 from retainlab.sources.tables import read_table
 
 SURVIVAL_DAYS = (7, 14, 30, 45, 60)
@@ -47,3 +52,137 @@ def hazard_ratios_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = survival_dataset(spark, data_dir)
     model = fit_cox(data.where(~F.col("is_test")), survival_features(data))
     return hazard_ratios(model, spark, 15)
+
+
+# ---------------------------------------------------------------- tree models, leaderboard, scoring
+
+def boosted_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted Cox-loss trees (50 rounds, depth 3); risk and survival for every cohort user."""
+    data = survival_dataset(spark, data_dir)
+    model = fit_boosted_survival(data.where(~F.col("is_test")), survival_features(data))
+    return model.transform(data, SURVIVAL_DAYS)
+
+
+def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the boosted model's loss reduction per feature, ranked."""
+    data = survival_dataset(spark, data_dir)
+    feats = survival_features(data)
+    model = fit_boosted_survival(data.where(~F.col("is_test")), feats)
+    rows = spark.createDataFrame([(f, float(v)) for f, v in zip(feats, model.importance)],
+                                 "feature string, importance double")
+    w = Window.orderBy(F.col("importance").desc(), F.col("feature"))  # one row per feature
+    return rows.withColumn("rank", F.row_number().over(w))
+
+
+def survival_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random survival forest (50 trees, depth 4, log-rank splits); risk and survival for every cohort user."""
+    data = survival_dataset(spark, data_dir)
+    model = fit_survival_forest(data.where(~F.col("is_test")), survival_features(data))
+    return model.transform(data, SURVIVAL_DAYS)
+
+
+def _held_out_c(scored: DataFrame) -> float | None:
+    return concordance_index(scored.where(F.col("is_test"))).first()["c_index"]
+
+
+def train_survival_models(spark: SparkSession, data: DataFrame) -> dict[str, dict]:
+    """Fit the Cox, boosted and forest models on the same split, concurrently; metrics per model."""
+    feats = survival_features(data)
+    train = data.where(~F.col("is_test"))
+    keep = ("user_id", "duration", "event", "is_test")
+    fits = {
+        "cox": (lambda: fit_cox(train, feats), {"penalizer": 0.01, "l1_ratio": 0.1}),
+        "boosted": (lambda: fit_boosted_survival(train, feats),
+                    {"n_trees": 50, "max_depth": 3, "learning_rate": 0.1, "subsample": 0.8}),
+        "forest": (lambda: fit_survival_forest(train, feats), {"n_trees": 50, "max_depth": 4}),
+    }
+
+    def timed(fit):
+        def go():
+            start = time.time()
+            model = fit()
+            return model, time.time() - start
+        return go
+
+    results = in_parallel(*[timed(f) for f, _ in fits.values()])
+    out = {}
+    for (name, (_, params)), (model, secs) in zip(fits.items(), results):
+        if name == "cox":
+            scored = model.transform(data.select(*keep, *feats), SURVIVAL_DAYS)
+        else:
+            scored = model.transform(data, SURVIVAL_DAYS, keep=keep)
+        out[name] = {"model": model, "seconds": secs, "params": params, "c_index": _held_out_c(scored)}
+    return out
+
+
+def leaderboard(spark: SparkSession, data: DataFrame, results: dict[str, dict]) -> DataFrame:
+    """One row per model with held-out C-index, split sizes, fit time and the chosen model."""
+    n_test = data.where(F.col("is_test")).count()
+    n_train = data.count() - n_test
+    trees = {k: v["c_index"] or float("-inf") for k, v in results.items() if k in ("boosted", "forest")}
+    best = "boosted" if trees.get("boosted", float("-inf")) >= trees.get("forest", float("-inf")) else "forest"
+    rows = [(name, r["c_index"], n_train, n_test, float(r["seconds"]), name == best, json.dumps(r["params"]))
+            for name, r in results.items()]
+    return spark.createDataFrame(rows, "model string, c_index double, n_train bigint, n_test bigint, "
+                                       "fit_seconds double, is_best boolean, params string")
+
+
+def survival_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cox, boosted and forest models ranked by held-out concordance (parameters recorded)."""
+    data = survival_dataset(spark, data_dir)
+    board = leaderboard(spark, data, train_survival_models(spark, data))
+    write_parquet(board, output_dir(spark, "survival_leaderboard"))
+    return board.drop("params")
+
+
+def score_cohort(model, data: DataFrame) -> DataFrame:
+    """Risk, tier, survival at 7..60 days, the curve at the report days, and the observed outcome."""
+    keep = ("user_id", "duration", "event")
+    if isinstance(model, CoxModel):
+        scored = model.transform(data, SURVIVAL_DAYS, curve_days=CURVE_DAYS)
+    else:
+        days = sorted(set(SURVIVAL_DAYS) | set(CURVE_DAYS))
+        scored = model.transform(data, days, keep=keep).withColumn(
+            "curve", F.array(*[F.col(f"survival_{d}d") for d in CURVE_DAYS]))
+    tiered = risk_tiers(scored.select("user_id", "risk_score", *[f"survival_{d}d" for d in SURVIVAL_DAYS],
+                                      "curve", "duration", "event"))
+    return tiered.select("user_id", "risk_score", "risk_tier", *[f"survival_{d}d" for d in SURVIVAL_DAYS],
+                         F.col("event").alias("actual_event"), F.col("duration").cast("double").alias("actual_time"),
+                         "curve")
+
+
+def _chosen(results: dict[str, dict]):
+    b, f = results["boosted"], results["forest"]
+    return b["model"] if (b["c_index"] or -1) >= (f["c_index"] or -1) else f["model"]
+
+
+def survival_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the survival models, keep the better tree model, score every cohort user and persist it all."""
+    data = survival_dataset(spark, data_dir)
+    results = train_survival_models(spark, data)
+    write_parquet(leaderboard(spark, data, results), output_dir(spark, "survival_leaderboard"))
+    model = _chosen(results)
+    model.save(spark, output_dir(spark, "survival_model"))
+    scored = score_cohort(model, data)
+    path = output_dir(spark, "survival_curves")
+    write_parquet(scored, path)
+    return spark.read.parquet(path).drop("curve")
+
+
+def curves_by_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and deviation of predicted survival at fixed days by actual outcome."""
+    data = survival_dataset(spark, data_dir)
+    model = _chosen(train_survival_models(spark, data))
+    return curves_by_outcome(score_cohort(model, data), "curve", CURVE_DAYS, "actual_event")
+
+
+def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the survival model, save it, reload it and score the cohort with both copies."""
+    data = survival_dataset(spark, data_dir)
+    model = fit_boosted_survival(data.where(~F.col("is_test")), survival_features(data))
+    path = output_dir(spark, "roundtrip_model")
+    model.save(spark, path)
+    reloaded = BoostedSurvival.load(spark, path)
+    a = model.transform(data, SURVIVAL_DAYS).select("user_id", F.col("risk_score").alias("risk_score_original"))
+    b = reloaded.transform(data, SURVIVAL_DAYS).select("user_id", F.col("risk_score").alias("risk_score_reloaded"))
+    return a.join(b, "user_id")

@@ -13,8 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.models.common import materialise, model_features
-from retainlab.models.uplift import SLearner, TLearner, XLearner, in_parallel
+from retainlab.models.common import materialise, model_features, save_json
+from retainlab.models.uplift import (CausalForestLearner, SLearner, TLearner, UpliftForestLearner, XLearner,
+                                     in_parallel)
 from retainlab.operators import cohort as C
 from retainlab.operators import features as FE
 from retainlab.operators import uplift_eval as U
@@ -71,6 +72,18 @@ def x_learner_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(table).select("user_id", "uplift", "propensity")
 
 
+def uplift_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KL-divergence uplift forest; uplift for every experiment user (positive lowers churn)."""
+    table = uplift_training_table(spark, data_dir)
+    return UpliftForestLearner.fit(_train(table), uplift_features(table)).transform(table).select("user_id", "uplift")
+
+
+def causal_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Honest causal forest on residualised outcome and treatment; uplift for every experiment user."""
+    table = uplift_training_table(spark, data_dir)
+    return CausalForestLearner.fit(_train(table), uplift_features(table)).transform(table).select("user_id", "uplift")
+
+
 def quadrants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persuadable / Sure Thing / Sleeping Dog / Lost Cause from the T-learner's probabilities."""
     table = uplift_training_table(spark, data_dir)
@@ -82,9 +95,16 @@ LEARNERS: dict[str, Callable] = {
     "t_learner": TLearner.fit,
     "s_learner": SLearner.fit,
     "x_learner": XLearner.fit,
+    "uplift_random_forest": UpliftForestLearner.fit,
+    "causal_forest": CausalForestLearner.fit,
 }
 
 
+def score_col(name: str) -> str:
+    """Prediction column of a learner: ``uplift_<name>`` (names already starting with it are kept)."""
+    return name if name.startswith("uplift_") else f"uplift_{name}"
+
+
 def fit_all(table: DataFrame, learners: dict[str, Callable] | None = None) -> dict[str, tuple]:
     """Fit every learner concurrently; returns name -> (model or None, seconds, error)."""
     learners = learners or LEARNERS
@@ -109,7 +129,7 @@ def score_all(table: DataFrame, fitted: dict[str, tuple]) -> DataFrame:
     base = table.select("user_id", "treatment", "outcome", "campaign_type", "true_persuadability", "is_test")
     out = base
     for name, (model, _, _) in fitted.items():
-        col = f"uplift_{name}"
+        col = score_col(name)
         if model is None:
             out = out.withColumn(col, F.lit(None).cast("double"))
             continue
@@ -131,7 +151,7 @@ def leaderboard(scored: DataFrame, fitted: dict[str, tuple]) -> DataFrame:
                                                "model string, qini double, auuc double, mean_uplift double, "
                                                "fit_seconds double, failed boolean"))
             continue
-        rows = test.select("user_id", F.col(f"uplift_{name}").alias("score"), "treatment", "outcome")
+        rows = test.select("user_id", F.col(score_col(name)).alias("score"), "treatment", "outcome")
         q = U.qini_coefficient(rows).select("qini")
         a = U.auuc(rows).select("auuc")
         m = rows.agg(F.avg("score").alias("mean_uplift"))
@@ -158,10 +178,10 @@ def uplift_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, fitted, scored = _fit_and_score(spark, data_dir)
     for name, (model, _, _) in fitted.items():
         if model is not None:
-            save_uplift_model(model, output_dir(spark, f"uplift_models/{name}"))
+            save_uplift_model(spark, model, output_dir(spark, f"uplift_models/{name}"))
     board = leaderboard(scored, fitted)
     write_parquet(board, output_dir(spark, "uplift_leaderboard"))
-    cols = PREDICTION_COLUMNS + [f"uplift_{n}" for n in fitted] + ["true_persuadability"]
+    cols = PREDICTION_COLUMNS + [score_col(n) for n in fitted] + ["true_persuadability"]
     preds = scored.select(*cols)
     path = output_dir(spark, "uplift_predictions")
     write_parquet(preds, path)
@@ -177,18 +197,21 @@ def uplift_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def uplift_vs_truth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation and least-squares line of each model's uplift on true persuadability."""
     _, fitted, scored = _fit_and_score(spark, data_dir)
-    return U.uplift_vs_truth(scored, [f"uplift_{n}" for n in fitted]).withColumn(
-        "model", F.regexp_replace("model", "^uplift_", ""))
+    return U.uplift_vs_truth(scored, [score_col(n) for n in fitted]).withColumn(
+        "model", F.when(F.col("model") == "uplift_uplift_random_forest", "uplift_random_forest")
+        .otherwise(F.regexp_replace("model", "^uplift_", "")))
 
 
 def best_uplift_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uplift score column with the highest mean in the scored table."""
     _, fitted, scored = _fit_and_score(spark, data_dir)
-    return U.best_uplift_column(scored.select(*[f"uplift_{n}" for n in fitted]))
+    return U.best_uplift_column(scored.select(*[score_col(n) for n in fitted]))
 
 
-def save_uplift_model(model, path: str) -> None:
+def save_uplift_model(spark: SparkSession, model, path: str) -> None:
     """Persist every MLlib model inside a learner under ``path/<part>``."""
     for part, value in model.__dict__.items():
         if hasattr(value, "write"):
             value.write().overwrite().save(f"{path}/{part}")
+        elif hasattr(value, "forest"):
+            save_json(spark, f"{path}/{part}", value.forest.to_json())
