@@ -198,7 +198,7 @@ def uplift_vs_truth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation and least-squares line of each model's uplift on true persuadability."""
     _, fitted, scored = _fit_and_score(spark, data_dir)
     return U.uplift_vs_truth(scored, [score_col(n) for n in fitted]).withColumn(
-        "model", F.when(F.col("model") == "uplift_uplift_random_forest", "uplift_random_forest")
+        "model", F.when(F.col("model") == "uplift_random_forest", "uplift_random_forest")
         .otherwise(F.regexp_replace("model", "^uplift_", "")))
 
 
