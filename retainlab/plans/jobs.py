@@ -209,7 +209,7 @@ def snapshot_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled cohorts at every month start from 2024-02-01 to 2024-11-01, written by snapshot."""
     out = output_dir(spark, "snapshot_backfill")
     snaps = C.month_starts("2024-02-01", "2024-11-01")
-    rows = C.snapshot_backfill(_current(spark, data_dir), snaps)
+    rows = C.snapshot_backfill(_current(spark, data_dir), snaps).hint("rebalance", "snapshot_date")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(out))
     return spark.read.parquet(out).select("snapshot_date", "user_id", "tenure_at_snapshot", "churned_target")
