@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainlab.models.common import load_json, save_json
+from retainlab.session import ship_library
 from retainlab.models.trees import (Forest, binned_table, fit_bins, grow_forest, leaf_histogram, poisson_weights,
                                     route, score_rows, uniforms)
 
@@ -271,6 +272,7 @@ def fit_boosted_survival(train: DataFrame, features: Sequence[str], n_trees: int
             ef = np.exp(np.clip(model.raw(bins), -50, 50))
             yield pd.DataFrame({"gi": pdf["gi"].to_numpy(), "ef": ef, "e": pdf["e"].to_numpy().astype(float)})
 
+    ship_library(fx.sparkSession)
     sums = (fx.mapInPandas(per_partition, "gi int, ef double, e double").groupBy("gi")
             .agg(F.sum("ef").alias("ef"), F.sum("e").alias("e")).toPandas())
     ef_d, e_d = np.zeros(n_d), np.zeros(n_d)

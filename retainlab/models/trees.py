@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainlab.models.common import materialise
+from retainlab.session import ship_library
 
 MASK64 = (1 << 64) - 1
 
@@ -125,6 +126,7 @@ def histogram_pass(data: DataFrame, cell_fn: Callable[[pd.DataFrame], tuple[np.n
             yield pd.DataFrame(out)
 
     schema = "k long, " + ", ".join(f"{c} double" for c in value_cols)
+    ship_library(data.sparkSession)
     agg = data.mapInPandas(per_partition, schema).groupBy("k").agg(*[F.sum(c).alias(c) for c in value_cols])
     pdf = agg.toPandas()
     return pdf["k"].to_numpy(), pdf[value_cols].to_numpy() if len(pdf) else np.zeros((0, n_values))
@@ -305,4 +307,5 @@ def score_rows(df: DataFrame, features: Sequence[str], edges, score_fn: Callable
                 out[c] = res[c]
             yield out
 
+    ship_library(rows.sparkSession)
     return rows.mapInPandas(per_partition, schema)

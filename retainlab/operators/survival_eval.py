@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainlab.operators.ranking import exact_quantiles, with_scalars
-from retainlab.session import checkpoint_dir
+from retainlab.session import checkpoint_dir, ship_library
 
 RISK_TIERS = ["Low", "Moderate", "Elevated", "High", "Critical"]
 CURVE_DAYS = [1, 3, 7, 14, 21, 30, 45, 60, 65]
@@ -85,6 +85,7 @@ def concordance_index(rows: DataFrame, risk: str = "risk_score", duration: str =
         conc = _partition_concordance(pdf, acc_all, acc_cens, g)
         yield pd.DataFrame({"conc": [conc]})
 
+    ship_library(spark)
     conc = ordered.select("pid", "r", "gi", "e", "w").mapInPandas(count_partition, "conc double")
     total = conc.agg(F.coalesce(F.sum("conc"), F.lit(0.0)).alias("conc"))
     return n_rows.crossJoin(total).select(  # two single-row aggregates

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from retainlab.functions.columns import label
+from retainlab.session import ship_library
 from retainlab.sources.schemas import SUPPORT_TICKETS
 
 ALERT_SCHEMA = ("ticket_id long, user_id long, created_date date, plan string, monthly_price double, "
@@ -61,6 +62,7 @@ def cancel_alerts(tickets: DataFrame, current_users: DataFrame) -> DataFrame:
     paying = current_users.where(F.col("plan").isin("basic", "premium")).select("user_id", "plan", "monthly_price")
     requests = tickets.where(label("category") == "cancellation_request").select("ticket_id", "user_id", "created_date")
     joined = requests.join(paying, "user_id")
+    ship_library(tickets.sparkSession)
     return joined.groupBy("user_id").applyInPandasWithState(
         _count_prior, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
