@@ -69,16 +69,17 @@ def any_rule_failed() -> Column:
 def host_verdicts(measured: DataFrame, host: str, limit: float) -> DataFrame:
     """One row per host: documents, failures, shrunk failure rate and ``host_kept``.
 
-    The prior's mean and strength follow from the mean and the variance of the
-    hosts' rates, less the variance that chance alone gives them.  With a single host,
-    or rates that differ by chance only, the prior is worth at most ``1e6`` documents.
+    The prior's mean is the share of all documents that fail, and its strength
+    follows from how much the hosts' rates vary, weighted by their documents, beyond what chance
+    alone gives.  With a single host, or rates that differ by chance only, the
+    prior is worth ``1e6`` documents.
     """
     hosts = measured.groupBy(host).agg(F.count("*").alias("host_docs"), F.sum(any_rule_failed().cast("long")).alias("host_failed"))
-    rate = F.col("host_failed") / F.col("host_docs")
-    spread = hosts.agg(F.avg(rate).alias("m"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("v"), F.avg(1 / F.col("host_docs")).alias("u"))
+    totals = hosts.agg(F.sum("host_docs").alias("docs"), (F.sum("host_failed") / F.sum("host_docs")).alias("m"), F.count("*").alias("hosts"),
+                       F.sum(F.col("host_failed") * F.col("host_failed") / F.col("host_docs")).alias("squares"))
     noise = F.col("m") * (1 - F.col("m"))
-    strength = F.least(F.greatest(F.try_divide(noise, F.col("v") - noise * F.col("u")) - 1, F.lit(1.0)), F.lit(1e6))
-    prior = spread.select("m", F.when(F.col("v") > noise * F.col("u"), strength).otherwise(1e6).alias("strength"))
+    spread = (F.col("squares") - F.col("docs") * F.col("m") * F.col("m") - F.col("hosts") * noise) / F.col("docs")
+    prior = totals.select("m", F.when(spread > noise * 1e-6, F.greatest(noise / spread - 1, F.lit(1.0))).otherwise(1e6).alias("strength"))
     shrunk = (F.col("host_failed") + F.col("m") * F.col("strength")) / (F.col("host_docs") + F.col("strength"))
     return hosts.join(F.broadcast(prior)).select(
         host, "host_docs", "host_failed", shrunk.alias("host_rate"), (shrunk <= limit).alias("host_kept"))
