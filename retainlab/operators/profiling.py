@@ -156,7 +156,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 cab = F.col(f"c_{a}__{b}") if f"c_{a}__{b}" in agg.columns else F.col(f"c_{b}__{a}")
                 r = F.when((va > 0) & (vb > 0), cab / F.sqrt(va * vb))
             entries.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),
-                                    F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("pearson_r")))
+                                    F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("pearson_r")))
     return agg.select(F.inline(F.array(*entries)))
 
 

@@ -14,11 +14,6 @@ every row into one task, so ranks are built in three steps instead:
 
 Heavy ties cannot pile up in one task because the sort key always ends with
 a unique column.
-
-Inputs whose row count is at most ``spark.retainlab.singleTaskRows``
-(default one million, checked with a count first) are small enough to order
-inside one task; they take a single ordered window instead, which needs far
-fewer jobs.  Setting the limit to 0 forces the distributed path everywhere.
 """
 
 from __future__ import annotations
@@ -31,18 +26,6 @@ from pyspark.sql import functions as F
 from retainlab.session import checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
-SINGLE_TASK_ROWS_CONF = "spark.retainlab.singleTaskRows"
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
-
-
-def single_task_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, str(DEFAULT_SINGLE_TASK_ROWS)))
-
-
-def fits_one_task(df: DataFrame) -> bool:
-    """True when ``df`` has at most the single-task row limit (one counting job)."""
-    limit = single_task_limit(df)
-    return limit > 0 and df.count() <= limit
 
 
 def hash_uniform(seed: int, *cols: str | Column, salt: str = "") -> Column:
@@ -69,11 +52,6 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     sums in rank order are added.
     """
     running = dict(running or {})
-    if fits_one_task(df):
-        w = Window.orderBy(*order)  # bounded by the row-count check above
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select(*df.columns, F.row_number().over(w).cast("long").alias(rank_col),
-                         *[F.sum(c).over(upto).alias(k) for k, c in running.items()])
     tagged = df.select("*", *[c.alias(f"_run_{k}") for k, c in running.items()])
     tagged = tagged.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     tagged = _materialise(tagged)
@@ -103,9 +81,6 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column], rank_col: st
     The whole table is ranked once by ``(group, order)`` and each group's
     starting rank is subtracted.
     """
-    if fits_one_task(df):
-        w = Window.partitionBy(group).orderBy(*order)
-        return df.select(*df.columns, F.row_number().over(w).cast("long").alias(rank_col))
     ranked = global_rank(df, [F.col(group)] + list(order), "_grank")
     starts = ranked.groupBy(group).agg(F.min("_grank").alias("_start"))
     return ranked.join(F.broadcast(starts), group).select(
@@ -124,10 +99,6 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     stacked = _stack(df, value_cols).where(F.col("value").isNotNull())
-    if fits_one_task(stacked):
-        # Exact percentile keeps each feature's values in one buffer; the count check bounds it.
-        agg = stacked.groupBy("feature").agg(F.percentile("value", [float(p) for p in probs]).alias("_q"))
-        return agg.select("feature", *[F.element_at("_q", i + 1).alias(n) for i, n in enumerate(names)])
     # Row id makes the sort key unique among equal values of one feature.
     stacked = stacked.withColumn("_rid", F.monotonically_increasing_id())
     ranked = rank_within(stacked, "feature", [F.col("value"), F.col("_rid")], "r")

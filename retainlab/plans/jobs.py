@@ -183,19 +183,19 @@ def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_ingest_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and land the six raw tables; returns the row accounting per table."""
-    return ingest.validate_raw_tables(spark, data_dir, output_dir(spark, "validated"))
+    return ingest.validate_raw_tables(spark, data_dir, output_dir(spark, "validated", data_dir))
 
 
 def users_current_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the versioned users feed into the current users table."""
-    root = output_dir(spark, "users_current")
+    root = output_dir(spark, "users_current", data_dir)
     table = ingest.upsert_current_users(spark, read_table(spark, data_dir, "users"), root)
     return table.withColumn("updated_at", F.col("updated_at").cast("timestamp"))
 
 
 def activity_user_day_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge activity uploads into the user-day table, latest upload winning."""
-    out = output_dir(spark, "activity_user_day")
+    out = output_dir(spark, "activity_user_day", data_dir)
     merged = ingest.merge_user_days(spark, read_table(spark, data_dir, "daily_activity"), out)
     return merged.select(*USER_DAY_COLUMNS)
 
@@ -207,7 +207,7 @@ USER_DAY_COLUMNS = ["user_id", "activity_date", "n_sessions", "total_duration_mi
 
 def snapshot_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled cohorts at every month start from 2024-02-01 to 2024-11-01, written by snapshot."""
-    out = output_dir(spark, "snapshot_backfill")
+    out = output_dir(spark, "snapshot_backfill", data_dir)
     snaps = C.month_starts("2024-02-01", "2024-11-01")
     rows = C.snapshot_backfill(_current(spark, data_dir), snaps).hint("rebalance", "snapshot_date")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -217,7 +217,7 @@ def snapshot_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled cohort as Parquet and CSV, read both back with its schema, compare."""
-    return sinks.results_roundtrip(C.eligible_users(_current(spark, data_dir)), output_dir(spark, "roundtrip"))
+    return sinks.results_roundtrip(C.eligible_users(_current(spark, data_dir)), output_dir(spark, "roundtrip", data_dir))
 
 
 # ---------------------------------------------------------------- profiles

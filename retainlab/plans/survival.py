@@ -131,7 +131,7 @@ def survival_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox, boosted and forest models ranked by held-out concordance (parameters recorded)."""
     data = survival_dataset(spark, data_dir)
     board = leaderboard(spark, data, train_survival_models(spark, data))
-    write_parquet(board, output_dir(spark, "survival_leaderboard"))
+    write_parquet(board, output_dir(spark, "survival_leaderboard", data_dir))
     return board.drop("params")
 
 
@@ -160,11 +160,11 @@ def survival_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the survival models, keep the better tree model, score every cohort user and persist it all."""
     data = survival_dataset(spark, data_dir)
     results = train_survival_models(spark, data)
-    write_parquet(leaderboard(spark, data, results), output_dir(spark, "survival_leaderboard"))
+    write_parquet(leaderboard(spark, data, results), output_dir(spark, "survival_leaderboard", data_dir))
     model = _chosen(results)
-    model.save(spark, output_dir(spark, "survival_model"))
+    model.save(spark, output_dir(spark, "survival_model", data_dir))
     scored = score_cohort(model, data)
-    path = output_dir(spark, "survival_curves")
+    path = output_dir(spark, "survival_curves", data_dir)
     write_parquet(scored, path)
     return spark.read.parquet(path).drop("curve")
 
@@ -180,7 +180,7 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the survival model, save it, reload it and score the cohort with both copies."""
     data = survival_dataset(spark, data_dir)
     model = fit_boosted_survival(data.where(~F.col("is_test")), survival_features(data))
-    path = output_dir(spark, "roundtrip_model")
+    path = output_dir(spark, "roundtrip_model", data_dir)
     model.save(spark, path)
     reloaded = BoostedSurvival.load(spark, path)
     a = model.transform(data, SURVIVAL_DAYS).select("user_id", F.col("risk_score").alias("risk_score_original"))

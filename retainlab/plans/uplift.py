@@ -178,12 +178,12 @@ def uplift_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, fitted, scored = _fit_and_score(spark, data_dir)
     for name, (model, _, _) in fitted.items():
         if model is not None:
-            save_uplift_model(spark, model, output_dir(spark, f"uplift_models/{name}"))
+            save_uplift_model(spark, model, output_dir(spark, f"uplift_models/{name}", data_dir))
     board = leaderboard(scored, fitted)
-    write_parquet(board, output_dir(spark, "uplift_leaderboard"))
+    write_parquet(board, output_dir(spark, "uplift_leaderboard", data_dir))
     cols = PREDICTION_COLUMNS + [score_col(n) for n in fitted] + ["true_persuadability"]
     preds = scored.select(*cols)
-    path = output_dir(spark, "uplift_predictions")
+    path = output_dir(spark, "uplift_predictions", data_dir)
     write_parquet(preds, path)
     return spark.read.parquet(path)
 

@@ -9,6 +9,7 @@ the box.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import zipfile
@@ -68,17 +69,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
+def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """A folder for a job's written tables.
 
     ``spark.retainlab.output.dir`` wins when set; otherwise outputs go under
-    the shared checkpoint folder.  The same name gives the same folder, so a
-    rerun overwrites its own earlier output.
+    the shared checkpoint folder.  The same name and data folder give the same
+    output folder, so a rerun overwrites its own earlier output and jobs over
+    different data never meet.
     """
     root = spark.conf.get(_OUTPUT_CONF, None)
     if not root:
         root = os.path.join(_strip_scheme(checkpoint_dir(spark)), "outputs")
-    return os.path.join(root, name)
+    return os.path.join(root, source_key(data_dir), name)
+
+
+def source_key(data_dir: str) -> str:
+    """A short folder name for the data folder that a job reads."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def _strip_scheme(path: str) -> str:
