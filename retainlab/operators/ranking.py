@@ -76,14 +76,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
 
 
 def rank_within(df: DataFrame, group: str, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Unique 1-based rank inside each value of ``group`` (few groups, any size).
+    """Unique 1-based rank inside each value of ``group`` (groups of any number and size).
 
     The whole table is ranked once by ``(group, order)`` and each group's
     starting rank is subtracted.
     """
     ranked = global_rank(df, [F.col(group)] + list(order), "_grank")
     starts = ranked.groupBy(group).agg(F.min("_grank").alias("_start"))
-    return ranked.join(F.broadcast(starts), group).select(
+    return ranked.join(starts, group).select(
         *df.columns, (F.col("_grank") - F.col("_start") + 1).alias(rank_col))
 
 

@@ -1,29 +1,22 @@
 """Cancellation alerts from the support-ticket stream.
 
-Each cancellation request from a paying subscriber raises one alert carrying
-how many earlier cancellation requests the same user has made.  The count
-comes from per-user state (``applyInPandasWithState``) holding the
-(created_date, ticket_id) pairs already seen, so it stays small per user and
-survives restarts through the checkpoint.  Alerts go to a file sink, which
-commits each micro-batch exactly once, so a restart raises no duplicates.
+Each cancellation request from a paying subscriber raises one alert.  Alerts go
+to a file sink, which commits each micro-batch exactly once, so a restart
+raises no duplicates.  How many requests the subscriber made before is counted
+when the alerts are read: a ticket that arrives late also corrects the counts
+of the alerts after it.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from retainlab.functions.columns import label
-from retainlab.session import ship_library
+from retainlab.operators.ranking import rank_within
 from retainlab.sources.schemas import SUPPORT_TICKETS
 
-ALERT_SCHEMA = ("ticket_id long, user_id long, created_date date, plan string, monthly_price double, "
-                "prior_requests long")
-STATE_SCHEMA = "seen array<struct<d:date,t:long>>"
-
 
 def read_tickets(spark: SparkSession, landing_dir: str, file_glob: str = "support_tickets*.parquet",
                  files_per_batch: int | None = None) -> DataFrame:
@@ -33,41 +26,23 @@ def read_tickets(spark: SparkSession, landing_dir: str, file_glob: str = "suppor
     return reader.parquet(landing_dir)
 
 
-def _count_prior(key, batches, state):
-    seen = []
-    if state.exists:
-        seen = [(r["d"], r["t"]) for r in state.get[0]]
-    out = []
-    frames = [b for b in batches]
-    pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-    if not pdf.empty:
-        pdf = pdf.sort_values(["created_date", "ticket_id"], kind="stable")
-        for row in pdf.itertuples(index=False):
-            me = (row.created_date, int(row.ticket_id))
-            prior = sum(1 for s in seen if s < me)
-            out.append((int(row.ticket_id), int(row.user_id), row.created_date, row.plan, row.monthly_price, prior))
-            seen.append(me)
-    state.update(([{"d": d, "t": t} for d, t in sorted(set(seen))],))
-    if out:
-        yield pd.DataFrame(out, columns=["ticket_id", "user_id", "created_date", "plan", "monthly_price",
-                                         "prior_requests"])
-
-
-def cancel_alerts(tickets: DataFrame, current_users: DataFrame) -> DataFrame:
-    """Streaming alerts for cancellation requests of basic and premium subscribers.
+def cancel_requests(tickets: DataFrame, current_users: DataFrame) -> DataFrame:
+    """Cancellation requests of basic and premium subscribers.
 
     ``current_users`` is a static table (one row per user, labels normalised),
     joined to the stream.
     """
     paying = current_users.where(F.col("plan").isin("basic", "premium")).select("user_id", "plan", "monthly_price")
     requests = tickets.where(label("category") == "cancellation_request").select("ticket_id", "user_id", "created_date")
-    joined = requests.join(paying, "user_id")
-    ship_library(tickets.sparkSession)
-    return joined.groupBy("user_id").applyInPandasWithState(
-        _count_prior, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return requests.join(paying, "user_id").select("ticket_id", "user_id", "created_date", "plan", "monthly_price")
 
 
 def start_cancel_alerts(tickets: DataFrame, current_users: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    return (cancel_alerts(tickets, current_users).writeStream.outputMode("append").format("parquet")
+    return (cancel_requests(tickets, current_users).writeStream.outputMode("append").format("parquet")
             .option("path", out_dir).option("checkpointLocation", checkpoint).start())
 
+
+def cancel_alerts(requests: DataFrame) -> DataFrame:
+    """One alert per ticket with ``prior_requests``, the user's requests before it by date and ticket."""
+    ranked = rank_within(requests.dropDuplicates(["ticket_id"]), "user_id", [F.col("created_date"), F.col("ticket_id")])
+    return ranked.select(*requests.columns, (F.col("rank") - 1).cast("long").alias("prior_requests"))
