@@ -1,13 +1,8 @@
-"""Evaluating churn-risk scores against censored churn times.
-
-Durations are whole days on a small grid (the follow-up is about two months),
-which lets Harrell's concordance run over risk-sorted partitions with
-duration histograms instead of a join of all pairs.
-"""
+"""Evaluating churn-risk scores against censored churn times."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,7 +14,6 @@ from retainlab.session import checkpoint_dir, ship_library
 
 RISK_TIERS = ["Low", "Moderate", "Elevated", "High", "Critical"]
 CURVE_DAYS = [1, 3, 7, 14, 21, 30, 45, 60, 65]
-MAX_EVENT_TIMES = 2000
 
 
 def concordance_index(rows: DataFrame, risk: str = "risk_score", duration: str = "duration",
@@ -30,115 +24,70 @@ def concordance_index(rows: DataFrame, risk: str = "risk_score", duration: str =
     rows of equal duration; it is concordant when its risk is higher, and a
     tied risk counts one half.
 
-    Rows are first counted per (risk, duration, event), then range-partitioned
-    and sorted by risk (equal risks share a partition).  A histogram of
-    durations per partition, turned into prefix sums on the driver (partitions
-    times distinct durations, checked), tells each partition how many rows of
-    each duration have lower risk in earlier partitions; one vectorised pass
-    per partition adds the rows before it.  No pair of rows is ever formed.
+    No pair is ever formed.  Rows are counted per risk and outlast key (twice the
+    duration, plus one if censored: an event pairs with all larger keys) and cut
+    into ranges of risk.  Pairs within a range are counted there.  For the others
+    only the range matters, so the counts per range and key are cut into ranges
+    of the key and counted likewise; what is left are pairs that differ in both
+    ranges, and a small table of range totals gives those.
     """
     spark = rows.sparkSession
-    base = rows.select(F.col(risk).cast("double").alias("r"), F.col(duration).cast("long").alias("d"),
-                       F.col(event).cast("boolean").alias("e")).where(F.col("r").isNotNull() & F.col("d").isNotNull())
-    grid = [r[0] for r in base.select("d").distinct().orderBy("d").limit(MAX_EVENT_TIMES + 1).collect()]
-    if len(grid) > MAX_EVENT_TIMES:
-        raise ValueError("put durations on a grid of at most %d values first" % MAX_EVENT_TIMES)
-    pos = {d: i for i, d in enumerate(grid)}
-    n_rows = rows.agg(F.count(F.lit(1)).alias("n"))
-    g = len(grid)
-    if g == 0:
-        return n_rows.select("n", F.lit(0).cast("bigint").alias("comparable_pairs"),
-                             F.lit(None).cast("double").alias("c_index"))
-    index = F.element_at(F.create_map(*[x for d in grid for x in (F.lit(d), F.lit(pos[d]))]), F.col("d"))
-    compact = base.groupBy("r", "d", "e").agg(F.count(F.lit(1)).alias("w")).withColumn("gi", index.cast("int"))
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = compact.repartitionByRange(nparts, "r").sortWithinPartitions("r")
+    keys = (2 * F.col(duration).cast("long") + F.when(F.col(event).cast("boolean"), 0).otherwise(1)).alias("k")
+    base = rows.select(F.col(risk).cast("double").alias("x"), keys).where("x is not null and k is not null")
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(spark)
-    ordered = ordered.checkpoint(eager=True).withColumn("pid", F.spark_partition_id())
-
-    hist = ordered.groupBy("pid", "gi", "e").agg(F.sum("w").alias("w")).collect()
-    n_parts = ordered.rdd.getNumPartitions()
-    all_h = np.zeros((n_parts, g))
-    cens_h = np.zeros((n_parts, g))
-    ev_h = np.zeros(g)
-    for row in hist:
-        all_h[row["pid"], row["gi"]] += row["w"]
-        if row["e"]:
-            ev_h[row["gi"]] += row["w"]
-        else:
-            cens_h[row["pid"], row["gi"]] += row["w"]
-    before_all = np.vstack([np.zeros(g), np.cumsum(all_h, axis=0)[:-1]])
-    before_cens = np.vstack([np.zeros(g), np.cumsum(cens_h, axis=0)[:-1]])
-    tot_all, tot_cens = all_h.sum(axis=0), cens_h.sum(axis=0)
-    above = np.concatenate([np.cumsum(tot_all[::-1])[::-1][1:], [0.0]])  # rows of strictly longer duration
-    comparable = float(np.sum(ev_h * (above + tot_cens)))
-
-    def count_partition(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        pid = int(pdf["pid"].iloc[0])
-        acc_all, acc_cens = before_all[pid].copy(), before_cens[pid].copy()
-        conc = _partition_concordance(pdf, acc_all, acc_cens, g)
-        yield pd.DataFrame({"conc": [conc]})
-
     ship_library(spark)
-    conc = ordered.select("pid", "r", "gi", "e", "w").mapInPandas(count_partition, "conc double")
-    total = conc.agg(F.coalesce(F.sum("conc"), F.lit(0.0)).alias("conc"))
-    return n_rows.crossJoin(total).select(  # two single-row aggregates
+
+    def ranges(table: DataFrame, by: str, name: str) -> DataFrame:
+        return table.repartitionByRange(n_parts, by).checkpoint(eager=True).withColumn(name, F.spark_partition_id())
+
+    by_risk = ranges(base.groupBy("x", "k").agg(F.count(F.lit(1)).cast("double").alias("w")), "x", "p")
+    by_key = ranges(by_risk.groupBy(F.col("p").cast("double").alias("x"), "k").agg(F.sum("w").alias("w")), "k", "q")
+    within = by_risk.select("x", "k", "w").mapInPandas(_count_pairs, "below double, tied double, total double").agg(
+        F.sum(F.col("below") + F.col("tied") / 2)).first()[0] or 0.0
+    across = by_key.select("x", "k", "w").mapInPandas(_count_pairs, "below double, tied double, total double").agg(
+        F.sum("below"), F.sum("total")).first()
+    all_w, event_w = np.zeros((n_parts, n_parts)), np.zeros((n_parts, n_parts))
+    for p, q, w, e in by_key.groupBy("x", "q").agg(F.sum("w"), F.sum(F.when(F.col("k") % 2 == 0, F.col("w")).otherwise(0.0))).collect():
+        all_w[int(p), q], event_w[int(p), q] = w, e
+    longer = np.cumsum(all_w[:, ::-1], axis=1)[:, ::-1] - all_w
+    concordant = within + (across[0] or 0.0) + float((event_w * (np.cumsum(longer, axis=0) - longer)).sum())
+    comparable = (across[1] or 0.0) + float((event_w.sum(axis=0) * longer.sum(axis=0)).sum())
+    return rows.agg(F.count(F.lit(1)).alias("n")).select(
         "n", F.lit(int(comparable)).cast("bigint").alias("comparable_pairs"),
-        (F.col("conc") / F.lit(comparable) if comparable > 0 else F.lit(None).cast("double")).alias("c_index"))
-
-
-def _partition_concordance(pdf, acc_all, acc_cens, g: int, chunk_rows: int = 50_000) -> float:
-    """Concordant weight of one risk-sorted partition given the histograms of lower-risk rows before it."""
-    pdf = pdf.sort_values("r", kind="stable").reset_index(drop=True)
-    r = pdf["r"].to_numpy()
-    gi = pdf["gi"].to_numpy().astype(np.int64)
-    e = pdf["e"].to_numpy().astype(bool)
-    w = pdf["w"].to_numpy().astype(np.float64)
-    starts = np.flatnonzero(np.r_[True, r[1:] != r[:-1]])  # first row of each tie group
-    bounds = list(starts) + [len(r)]
-    conc = 0.0
-    i = 0
-    while i < len(bounds) - 1:
-        j = i
-        while j < len(bounds) - 1 and bounds[j + 1] - bounds[i] < chunk_rows:
-            j += 1
-        j = max(j, i + 1)
-        lo, hi = bounds[i], bounds[j]
-        sl = slice(lo, hi)
-        m = hi - lo
-        oh_all = np.zeros((m, g))
-        oh_all[np.arange(m), gi[sl]] = w[sl]
-        oh_cens = np.where(~e[sl][:, None], oh_all, 0.0)
-        grp = np.searchsorted(np.array(bounds[i:j + 1]) - lo, np.arange(m), side="right") - 1
-        first = np.array(bounds[i:j]) - lo
-        cum_all = acc_all + np.vstack([np.zeros(g), np.cumsum(oh_all, axis=0)])
-        cum_cens = acc_cens + np.vstack([np.zeros(g), np.cumsum(oh_cens, axis=0)])
-        below_all = cum_all[first][grp]  # rows of strictly lower risk, per duration
-        below_cens = cum_cens[first][grp]
-        last = np.array(bounds[i + 1:j + 1]) - lo
-        tie_all = (cum_all[last] - cum_all[first])[grp]
-        tie_cens = (cum_cens[last] - cum_cens[first])[grp]
-        rows_ix = np.arange(m)
-        gk = gi[sl]
-
-        def longer(hist):
-            suffix = np.cumsum(hist[:, ::-1], axis=1)[:, ::-1]
-            return np.where(gk + 1 < g, suffix[rows_ix, np.minimum(gk + 1, g - 1)], 0.0)
-
-        partners_lower = longer(below_all) + below_cens[rows_ix, gk]
-        partners_tied = longer(tie_all) + tie_cens[rows_ix, gk]
-        ev_w = np.where(e[sl], w[sl], 0.0)
-        conc += float(np.sum(ev_w * (partners_lower + 0.5 * partners_tied)))
-        acc_all = cum_all[-1]
-        acc_cens = cum_cens[-1]
-        i = j
-    return conc
+        F.lit(concordant / comparable if comparable else None).cast("double").alias("c_index"))
+
+
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of an event and a row with a larger key in one partition: of lower x, of equal x, and in all."""
+    frames = [b for b in batches if len(b)]
+    if frames:
+        rows = pd.concat(frames).sort_values(["x", "k"])
+        x, k, w = (rows[c].to_numpy() for c in ("x", "k", "w"))
+        event = np.where(k % 2 == 0, w, 0.0)
+        group = np.cumsum(np.r_[True, x[1:] != x[:-1]])
+        yield pd.DataFrame({"below": [_inversions(k, w, event)], "tied": [_larger_after(group, k, w, event)],
+                            "total": [_larger_after(np.zeros(len(k)), np.sort(k), w[np.argsort(k)], event[np.argsort(k)])]})
+
+
+def _larger_after(group: np.ndarray, k: np.ndarray, w: np.ndarray, event: np.ndarray) -> float:
+    """Weight of pairs (event, row of a larger key) inside each group; rows are sorted by group and key."""
+    upto = np.r_[0.0, np.cumsum(w)]
+    group_end = np.searchsorted(group, group, side="right")
+    run = np.cumsum(np.r_[True, (k[1:] != k[:-1]) | (group[1:] != group[:-1])])
+    return float((event * (upto[group_end] - upto[np.searchsorted(run, run, side="right")])).sum())
+
+
+def _inversions(k: np.ndarray, w: np.ndarray, event: np.ndarray) -> float:
+    """Weight of pairs (event, earlier row of a larger key), found at the highest bit in which the keys' ranks differ."""
+    code, total = np.unique(k, return_inverse=True)[1], 0.0
+    for bit in reversed(range(int(code.max()).bit_length())):
+        high, one = code >> (bit + 1), (code >> bit) & 1
+        earlier = np.r_[0.0, np.cumsum(w * one)]
+        total += float((event * (1 - one) * (earlier[:-1] - earlier[np.searchsorted(high, high)])).sum())
+        order = np.argsort(code >> bit, kind="stable")
+        code, w, event = code[order], w[order], event[order]
+    return total
 
 
 def tier_edges(scored: DataFrame, risk: str = "risk_score") -> DataFrame:
