@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from retainlab.models.common import materialise, model_features
 from retainlab.models.cox import CoxModel, fit_cox, hazard_ratios
-from retainlab.models.forests import BoostedSurvival, fit_boosted_survival, fit_survival_forest
+from retainlab.models.forests import fit_boosted_survival, fit_survival_forest
 from retainlab.models.uplift import in_parallel
 from retainlab.operators import cohort as C
 from retainlab.operators import features as FE
@@ -177,12 +177,12 @@ def curves_by_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the survival model, save it, reload it and score the cohort with both copies."""
+    """Save the better tree model, reload it and score the cohort with both copies."""
     data = survival_dataset(spark, data_dir)
-    model = fit_boosted_survival(data.where(~F.col("is_test")), survival_features(data))
+    model = _chosen(train_survival_models(spark, data))
     path = output_dir(spark, "roundtrip_model", data_dir)
     model.save(spark, path)
-    reloaded = BoostedSurvival.load(spark, path)
+    reloaded = type(model).load(spark, path)
     a = model.transform(data, SURVIVAL_DAYS).select("user_id", F.col("risk_score").alias("risk_score_original"))
     b = reloaded.transform(data, SURVIVAL_DAYS).select("user_id", F.col("risk_score").alias("risk_score_reloaded"))
     return a.join(b, "user_id")

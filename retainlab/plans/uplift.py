@@ -7,6 +7,8 @@ materialised, so every learner reads a fixed table.
 
 from __future__ import annotations
 
+import inspect
+import json
 import time
 from collections.abc import Callable
 
@@ -166,6 +168,14 @@ def leaderboard(scored: DataFrame, fitted: dict[str, tuple]) -> DataFrame:
                                         F.coalesce(F.col("model") == F.col("_best"), F.lit(False)).alias("is_best"))
 
 
+def write_run_table(board: DataFrame, path: str) -> None:
+    """Persist the leaderboard with each learner's settings as ``params``."""
+    settings = [(name, json.dumps({k: v.default for k, v in inspect.signature(fit).parameters.items()
+                                   if v.default is not v.empty}, default=str)) for name, fit in LEARNERS.items()]
+    params = board.sparkSession.createDataFrame(settings, "model string, params string")
+    write_parquet(board.join(params, "model", "left"), path)
+
+
 def _fit_and_score(spark: SparkSession, data_dir: str):
     table = uplift_training_table(spark, data_dir)
     fitted = fit_all(table)
@@ -180,7 +190,7 @@ def uplift_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
         if model is not None:
             save_uplift_model(spark, model, output_dir(spark, f"uplift_models/{name}", data_dir))
     board = leaderboard(scored, fitted)
-    write_parquet(board, output_dir(spark, "uplift_leaderboard", data_dir))
+    write_run_table(board, output_dir(spark, "uplift_leaderboard", data_dir))
     cols = PREDICTION_COLUMNS + [score_col(n) for n in fitted] + ["true_persuadability"]
     preds = scored.select(*cols)
     path = output_dir(spark, "uplift_predictions", data_dir)
@@ -189,9 +199,11 @@ def uplift_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uplift_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out Qini, AUUC and mean uplift of every learner, same split."""
+    """Held-out Qini, AUUC and mean uplift of every learner, same split; settings are recorded with them."""
     _, fitted, scored = _fit_and_score(spark, data_dir)
-    return leaderboard(scored, fitted)
+    board = materialise(leaderboard(scored, fitted))
+    write_run_table(board, output_dir(spark, "uplift_leaderboard", data_dir))
+    return board
 
 
 def uplift_vs_truth_job(spark: SparkSession, data_dir: str) -> DataFrame:
