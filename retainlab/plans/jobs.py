@@ -21,6 +21,7 @@ from retainlab.operators.current import campaign_per_user, current_users
 from retainlab.session import output_dir
 from retainlab.sources import ingest, sinks
 from retainlab.sources.schemas import RAW_TABLES
+from retainlab.sources.sinks import write_parquet
 from retainlab.sources.tables import read_table, table_path
 
 
@@ -175,8 +176,12 @@ def paid_without_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default suite of quality checks, one row per check."""
-    return Q.quality_report(spark, _raw(spark, data_dir), _raw_schemas_only(spark, data_dir))
+    """The default suite of quality checks, one row per check; totals per table are written beside it."""
+    path = output_dir(spark, "quality_report", data_dir)
+    write_parquet(Q.quality_report(spark, _raw(spark, data_dir), _raw_schemas_only(spark, data_dir)), path)
+    report = spark.read.parquet(path)
+    write_parquet(Q.quality_summary(report), output_dir(spark, "quality_summary", data_dir))
+    return report
 
 
 # ---------------------------------------------------------------- ingest and current-state tables
