@@ -6,10 +6,10 @@ both the same prefix (all of that class) unless a differing element falls into
 it.  With more classes than there can be differences, at least one order gives
 equal prefixes.  Sets that are chained by such prefixes form candidate groups.
 
-That is done under several independent families of token orders, and the
-groups of all families are intersected: only sets that stay together meet in
-the verification, which compares whole sets.  Nothing depends on how frequent a
-shingle is, and passages shared by unlike documents give no equal prefix.
+That is done under several independent families of token orders.  Each one
+chains only sets that the family before has left together, so sets meet in the
+verification, which compares them whole, only if they pass all families.
+Nothing depends on how frequent a shingle is.
 """
 
 from __future__ import annotations
@@ -86,81 +86,76 @@ def size_bands(n: int, percent: int) -> list[tuple[int, int]]:
     return [(number, last), (number + 1, (last + 1) * 100 // percent)]
 
 
-def prefixes(shingles: np.ndarray, percent: int, family: int) -> np.ndarray:
-    """One key per token order: the hash of the prefix, for each order of both bands.
+def prefixes(shingles: np.ndarray, percent: int, family: int, group: int = 0) -> np.ndarray:
+    """Keys of the longest prefixes, one per token order, for both bands; sets of different groups share none.
 
     Sets that link differ in at most ``(100 - percent) / (100 + percent)`` of
-    their summed sizes.  A set with more filled classes than that shares one of
-    them with every set it links to, so its empty classes need no key.
+    their summed sizes, and so in at most that many classes.  The classes in which
+    they agree have the same rank by length and content in both, so each may leave
+    out its shortest prefixes, down to one more than the possible differences.
     """
     spread, keys = mixed(shingles, family + 1), []
     for band, greatest in size_bands(len(shingles), percent):
         differences = 2 * greatest * (100 - percent) // (100 + percent)
-        orders = differences * 5 // 4 + 1
+        orders = differences * 8 // 5 + 1
         first_class = ((spread >> np.uint64(20)) % np.uint64(orders)).astype(np.int64)
         sums = np.zeros(orders, dtype=np.uint64)
         np.add.at(sums, first_class, mixed(spread, 77))
-        classes = np.flatnonzero(np.bincount(first_class, minlength=orders))
-        if len(classes) <= differences:
-            classes = np.arange(orders)
+        classes = np.lexsort((sums, np.bincount(first_class, minlength=orders)))[orders - differences - 1:]
         keys.append(mixed(sums[classes] + classes.astype(np.uint64) * _FACTORS[0] + _FACTORS[1:2] * np.uint64(band), family + 5))
-    return np.concatenate(keys)
+    found = np.concatenate(keys)
+    return mixed(found, group) if group else found
 
 
-def _prepared(documents: DataFrame, size: int, percent: int, families: int) -> DataFrame:
-    """Rows of three kinds from one pass over the texts.
+def _prefix_rows(texts: DataFrame, size: int, percent: int, family: int) -> DataFrame:
+    """Rows of three kinds from one pass over ``doc_id``, ``text_hash``, ``candidates`` and ``text``.
 
-    For each document ``doc_id``, ``n_shingles`` and ``node`` (its set's
-    signature); for each set and new prefix ``family``, ``key`` and ``node``;
-    for a prefix that the task has seen before ``family``, ``node`` and the set
-    seen first as ``leader``.  So a prefix that very many documents share leaves
-    one row per task for the shuffle.
+    For each document ``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (its
+    set's signature) and ``mark`` (the signature's first half, enough to find
+    candidates); for each set and new prefix ``key`` and ``mark``; for a prefix
+    that the task has seen before ``mark`` and the set seen first as ``leader``.
+    So a prefix that very many documents share leaves one row per task for the shuffle.
     """
+    names = ["key", "mark", "leader", "doc_id", "text_hash", "n_shingles", "node"]
+    types = [pa.int64()] * 6 + [pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: list[dict] = [{} for _ in range(families)]
-        done: set[bytes] = set()
-        names = ["family", "key", "node", "leader", "doc_id", "n_shingles"]
-        types = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+        known: dict[int, int] = {}
+        done: set[tuple] = set()
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 rows: list[tuple] = []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
+                for doc_id, text_hash, group, text in zip(*(c.to_pylist() for c in part.columns[:3]), part.column(3)):
                     shingles = shingle_set(text.as_py(), size)
                     node = signature(shingles)
-                    rows.append((None, None, node, None, doc_id, len(shingles)))
-                    if not node or node in done:
+                    mark = int.from_bytes(node[:8], "little", signed=True)
+                    rows.append((None, mark, None, doc_id, text_hash, len(shingles), node))
+                    if not node or (group, node) in done:
                         continue
-                    done.add(node)
-                    for family, known in enumerate(seen):
-                        leaders = set()
-                        for key in prefixes(shingles, percent, family).view(np.int64).tolist():
-                            leader = known.setdefault(key, node)
-                            if leader is node:
-                                rows.append((family, key, node, None, None, None))
-                            else:
-                                leaders.add(leader)
-                        rows.extend((family, None, node, leader, None, None) for leader in leaders)
-                if sum(map(len, seen)) > _TASK_KEYS:
-                    seen = [{} for _ in range(families)]
+                    done.add((group, node))
+                    leaders = set()
+                    for key in prefixes(shingles, percent, family, group).view(np.int64).tolist():
+                        leader = known.setdefault(key, mark)
+                        if leader == mark:
+                            rows.append((key, mark, None, None, None, None, None))
+                        else:
+                            leaders.add(leader)
+                    rows.extend((None, mark, leader, None, None, None, None) for leader in leaders)
+                if len(known) > _TASK_KEYS:
+                    known.clear()
                     done.clear()
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    schema = "family int, key long, node binary, leader binary, doc_id long, n_shingles long"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return texts.select("doc_id", "text_hash", "candidates", "text").mapInArrow(
+        run, "key long, mark long, leader long, doc_id long, text_hash long, n_shingles long, node binary")
 
 
-def _candidate_groups(prepared: DataFrame, families: int) -> DataFrame:
-    """``node`` and ``candidates``, for sets that every family chains to another one."""
-    groups = None
-    for family in range(families):
-        mine = prepared.filter(F.col("family") == family)
-        shared = (mine.filter("key is not null").groupBy("key").agg(F.collect_set("node").alias("nodes"))
-                  .filter(F.size("nodes") > 1).select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b")))
-        met = mine.filter("leader is not null").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-        found = components(shared.unionByName(met)).withColumnRenamed("component", f"by_{family}")
-        groups = found if groups is None else groups.join(found, "node")
-    return groups.select("node", F.sha2(F.concat(*(f"by_{k}" for k in range(families))), 256).alias("candidates"))
+def _chained(rows: DataFrame) -> DataFrame:
+    """``mark`` and ``candidates``, for sets that equal prefixes chain to another one."""
+    shared = (rows.filter("key is not null").groupBy("key").agg(F.collect_set("mark").alias("marks"))
+              .filter(F.size("marks") > 1).select(F.array_min("marks").alias("a"), F.explode("marks").alias("b")))
+    met = rows.filter("leader is not null").select(F.col("leader").alias("a"), F.col("mark").alias("b"))
+    return components(shared.unionByName(met)).select(F.col("node").alias("mark"), F.col("component").alias("candidates"))
 
 
 def linked(a: int, others: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
@@ -255,19 +250,29 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90, fa
     dealt into blocks, and every two blocks meet in a task.
     """
     ship_library(documents.sparkSession)
-    prepared = written(_prepared(documents, size, percent, families), "shingle-prefixes")
-    sets = prepared.filter("n_shingles is not null").select("doc_id", "n_shingles", "node")
-    nodes = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    members = nodes.join(_candidate_groups(prepared.filter("family is not null"), families), "node")
-    groups = (members.groupBy("candidates").agg(F.sum("n").alias("total"), F.count("*").alias("members")).filter("members > 1")
-              .select("candidates", F.ceil(F.col("total") / _TASK_SHINGLES).cast("int").alias("blocks")))
+    whole = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.lit(0).cast("long").alias("candidates"), "text")
+    prepared = written(_prefix_rows(whole, size, percent, 0), "shingle-prefixes")
+    sets = prepared.filter("n_shingles is not null").select("doc_id", "text_hash", "n_shingles", "node", "mark")
+    nodes = sets.filter("n_shingles > 0").groupBy("node", "mark").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.min(F.struct("doc_id", "text_hash")).alias("holder"))
+    chosen = nodes.join(_chained(prepared), "mark").select(
+        "node", "mark", "n", "candidates", F.col("holder.doc_id").alias("id"), F.col("holder.text_hash").alias("hash"))
+    # The texts of sets with a possible partner, one for each set, are all that the later steps read.
+    same_row = whole["doc_id"].eqNullSafe(chosen["id"]) & (whole["text_hash"] == chosen["hash"])
+    texts = written(whole.drop("candidates").join(chosen, same_row).drop("id", "hash"), "candidate-texts")
+    groups = texts.select("mark", "candidates").distinct()
+    for family in range(1, families):
+        groups = _chained(written(_prefix_rows(texts.drop("candidates").join(groups, "mark"), size, percent, family), "shingle-prefixes"))
+    members = texts.select("node", "mark", "n").distinct().join(groups, "mark")
+    sizes = (members.groupBy("candidates").agg(F.sum("n").alias("total"), F.count("*").alias("members")).filter("members > 1")
+             .select("candidates", F.ceil(F.col("total") / _TASK_SHINGLES).cast("int").alias("blocks")))
     block, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
-    placed = members.join(groups, "candidates").select("candidates", "node", F.col("doc_id").alias("holder"), "blocks", block.alias("block")).withColumn(
+    placed = members.join(sizes, "candidates").select("candidates", "node", "blocks", block.alias("block")).withColumn(
         "other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
             F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block")))))
-    placed = placed.select("holder", "candidates", F.least("block", other).alias("x"), F.greatest("block", other).alias("y"), "node")
-    texts = (documents.select(F.col("doc_id").cast("long"), "text").join(placed, F.col("doc_id").eqNullSafe(F.col("holder")))
-             .select("candidates", "x", "y", "node", "text").repartition("candidates", "x", "y").sortWithinPartitions("candidates", "x", "y"))
+    placed = placed.select("candidates", F.least("block", other).alias("x"), F.greatest("block", other).alias("y"), "node")
+    texts = (texts.select("node", "text").join(placed, "node").select("candidates", "x", "y", "node", "text")
+             .repartition("candidates", "x", "y").sortWithinPartitions("candidates", "x", "y"))
     reached = components(_verified(texts, size, percent))
     smallest = nodes.join(reached, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = nodes.join(reached.join(smallest, "component"), "node", "left").select(
@@ -276,7 +281,7 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90, fa
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def one_per_group(documents: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
+def one_per_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each group, the one with the smallest ``doc_id`` stays.
 
     Documents without a word all stay.  Of rows that agree in ``doc_id`` and text, one stays.
