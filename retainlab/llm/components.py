@@ -15,17 +15,18 @@ def components(edges: DataFrame) -> DataFrame:
     edge to another node are not in the result.  Every round points the larger
     neighbours of a node, then the smaller ones, at the least of them, until all
     edges lead to their component; the rounds grow with the logarithm of the
-    nodes.  Each round is written, and minima are aggregated before the shuffle,
-    so a node with very many neighbours is no bottleneck.
+    nodes.  Minima are aggregated before the shuffle, and written: a join of two
+    tables that were read can be split, so a node with very many neighbours is no
+    bottleneck.
     """
     now = written(edges.filter("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct(), "edges")
     while True:
         both = now.unionByName(now.select(F.col("u").alias("v"), F.col("v").alias("u")))
-        least = both.groupBy("v").agg(F.min("u").alias("m")).select(F.col("v").alias("w"), F.least("v", "m").alias("m"))
+        least = written(both.groupBy("v").agg(F.min("u").alias("m")).select(F.col("v").alias("w"), F.least("v", "m").alias("m")), "least")
         large = both.join(least, both["v"] == least["w"]).filter("u > v").select(F.col("u").alias("v"), F.col("m").alias("u"))
         # Neighbours that are larger than the node now point at its least neighbour; the least ones keep the tree together.
         large = written(large.distinct(), "edges")
-        parent = large.groupBy("v").agg(F.min("u").alias("m"))
+        parent = written(large.groupBy("v").agg(F.min("u").alias("m")), "least")
         joined = large.join(parent.withColumnRenamed("v", "w"), large["v"] == F.col("w"))
         small = joined.filter("u <> m").select(F.col("u").alias("v"), F.col("m").alias("u")).unionByName(
             parent.select("v", F.col("m").alias("u"))).distinct()
