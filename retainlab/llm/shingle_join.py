@@ -275,8 +275,9 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90, fa
              .repartition("candidates", "x", "y").sortWithinPartitions("candidates", "x", "y"))
     reached = components(_verified(texts, size, percent))
     smallest = nodes.join(reached, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = nodes.join(reached.join(smallest, "component"), "node", "left").select(
-        "node", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # Written, so that the last join can split a set that very many documents share.
+    named = written(nodes.join(reached.join(smallest, "component"), "node", "left").select(
+        "node", F.coalesce("component_id", "doc_id").alias("component_id")), "set-groups")
     return sets.join(named, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
