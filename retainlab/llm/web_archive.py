@@ -166,20 +166,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield batch_of(rows)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+        types = [pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64()]
         for batch in batches:
-            out = []
-            for r in batch.to_pylist():
-                head, _, body = r["block"].partition(b"\r\n\r\n")
-                if r["kind"] == "revisit":
-                    size = int(re.search(rb"Content-Length: (\d+)", head)[1])
-                    out.append((_page(r["origin"]), None, size, r["payload_digest"], "revisit", _page(r["refers_to"])))
-                else:
-                    payload = dechunk(body) if b"Transfer-Encoding: chunked" in head else body
-                    out.append((_page(r["origin"]), payload, len(payload), hashlib.sha1(payload).hexdigest(), "response", None))
-            types = [pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-            columns = list(zip(*out)) or [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             names=["page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                out = []
+                for r in part.to_pylist():
+                    head, _, body = r["block"].partition(b"\r\n\r\n")
+                    if r["kind"] == "revisit":
+                        size = int(re.search(rb"Content-Length: (\d+)", head)[1])
+                        out.append((_page(r["origin"]), None, size, r["payload_digest"], "revisit", _page(r["refers_to"])))
+                    else:
+                        payload = dechunk(body) if b"Transfer-Encoding: chunked" in head else body
+                        out.append((_page(r["origin"]), payload, len(payload), hashlib.sha1(payload).hexdigest(), "response", None))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
     records = files.mapInArrow(parse, schema)
     segments = records.filter("number is not null").groupBy("origin").agg(
