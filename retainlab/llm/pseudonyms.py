@@ -22,7 +22,22 @@ _DATE = r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
 _SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 _PHONE = r"(?<![\d(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 _CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-_ANY = "|".join((_EMAIL, _SECRET, _ADDRESS, _DATE, _SOCIAL, _PHONE, _CARD))
+_NUMBER = "|".join((_ADDRESS, _DATE, _SOCIAL, _PHONE))
+# Numbers with at most two marks between them; none of them begins a mail name.
+_RUN = r"(?<!\d)[+(.-]{0,2}(?=\d(?:[ .()/-]{0,2}\d){3})(?:(?:(?<!\d)|[ .()/-]{1,2})(?![\w.%+-]{1,64}+@)\d++)++[.-]?"
+_ANY = "|".join((_EMAIL, _SECRET, _RUN))
+
+
+def _grouped(first: str, more: int) -> str:
+    """So many digits after the first ones, in groups of three or more."""
+    return rf"(?=\d{{4}}){first}(?:(?:[ -](?=\d{{3}}))?\d){{{more}}}(?!\d)"
+
+
+# Where a card may stand among other numbers, likelier forms first: the lengths
+# of the large issuers, numbers without gaps, then the rarer lengths.
+_CARDS = [rf"(?<![\d+])(?=({form}))" for form in (
+    "|".join((_grouped("4", 15), _grouped("5[0-8]", 14), _grouped("6", 15), _grouped("2[2-7]", 14), _grouped("3[47]", 13), _grouped("3[0689]", 12))),
+    r"\d{13,19}(?!\d)", *(_grouped("[456]", size - 1) for size in (19, 18, 17, 13)))]
 
 
 def _noise(key: str, *parts: Column) -> Column:
@@ -96,13 +111,17 @@ def luhn_digit(payload: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def _is_card(digits: Column) -> Column:
+    return luhn_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1))
+
+
 def _card(found: Column, key: str) -> Column:
     digits = _digits(found)
     payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
     # The first digits name the issuer and stay; the last eleven before the check digit are the account.
     account = permuted_number(F.right(payload, F.lit(11)).cast("long"), 10 ** 5, 10 ** 6, key + "card")
     new = F.concat(F.substring(payload, F.lit(1), F.length(payload) - 11), _padded(account, 11))
-    return F.when(luhn_digit(payload) == F.right(digits, F.lit(1)), _refilled(found, F.concat(new, luhn_digit(new)))).otherwise(found)
+    return F.when(_is_card(digits), _refilled(found, F.concat(new, luhn_digit(new)))).otherwise(found)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -139,13 +158,42 @@ def _social(found: Column, key: str) -> Column:
     return F.when(valid, new).otherwise(found)
 
 
-def _pseudonym(found: Column, key: str) -> Column:
+def _replaced(text: Column, pattern: str, found: Column, body: Callable[[Column], Column]) -> Column:
+    """The text with ``body`` of each match; ``found`` are the matches."""
+    pairs = F.zip_with(F.split(text, pattern, -1), F.transform(found, body), lambda gap, m: F.concat(gap, F.coalesce(m, F.lit(""))))
+    return F.array_join(pairs, "")
+
+
+def _marked(run: Column) -> Column:
+    """The run with each number that may be personal between < and >, which no run holds.
+
+    A valid card comes first, so that a number beside it cannot hide it.
+    """
+    unmarked = r"(?![^<>]{0,40}>)"
+    mark = lambda text, pattern: F.regexp_replace(text, pattern, F.lit("<$0>"))
+    cards = F.filter(F.flatten(F.array(*(F.regexp_extract_all(run, F.lit(form), 1) for form in _CARDS))), lambda c: _is_card(_digits(c)))
+    with_cards = F.aggregate(F.array_distinct(cards), run, lambda s, c: mark(s, F.concat(F.lit(r"(?<!\d)"), c, F.lit(r"(?!\d)" + unmarked))))
+    long_run = F.length(_digits(run)) > 12
+    return mark(mark(F.when(long_run, with_cards).otherwise(run), F.lit(f"(?:{_NUMBER}){unmarked}")), F.lit(_CARD + unmarked))
+
+
+def _number(found: Column, key: str) -> Column:
     is_a = lambda pattern: found.rlike(f"^(?:{pattern})$")
+    return (F.when(is_a(_ADDRESS), _address(found, key)).when(is_a(_DATE), _date(found, key))
+            .when(is_a(_SOCIAL), _social(found, key)).when(is_a(_PHONE), _phone(found, key)).otherwise(_card(found, key)))
+
+
+def _numbers(run: Column, key: str) -> Column:
+    marked = "<[^>]+>"
+    inner = lambda m: _let(F.substring(m, F.lit(2), F.length(m) - 2), lambda found: _number(found, key))
+    return _let(_marked(run), lambda text: _replaced(text, marked, F.regexp_extract_all(text, F.lit(f"({marked})"), 1), inner))
+
+
+def _pseudonym(found: Column, key: str) -> Column:
     name, secret = F.substring_index(found, "@", 1), F.regexp_extract(found, r"([A-Za-z0-9_/+.-]+)$", 1)
     prefix = F.when(found.startswith("AKIA"), "AKIA").otherwise(F.substring(found, F.lit(1), F.length(found) - F.length(secret)))
     return (F.when(found.contains("@"), F.concat(permuted_text(name, key + "mail"), F.substring(found, F.length(name) + 1, F.length(found))))
-            .when(is_a(_ADDRESS), _address(found, key)).when(is_a(_DATE), _date(found, key))
-            .when(is_a(_SOCIAL), _social(found, key)).when(is_a(_PHONE), _phone(found, key)).when(is_a(_CARD), _card(found, key))
+            .when(~found.rlike("[A-Za-z]"), _numbers(found, key))
             .otherwise(F.concat(prefix, permuted_text(F.substring(found, F.length(prefix) + 1, F.length(found)), key + "secret"))))
 
 
@@ -159,7 +207,6 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     while found in documents.columns:
         found += "_"
     some = F.size(found) > 0
-    new = F.transform(found, lambda m: _pseudonym(m, key))
-    pairs = F.zip_with(F.split(text, _ANY, -1), new, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit(""))))
+    new = _replaced(text, _ANY, F.col(found), lambda m: _pseudonym(m, key))
     parts = documents.withColumn(found, F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(f"({_ANY})"), 1)))
-    return parts.withColumn("text", F.when(some, F.array_join(pairs, "")).otherwise(text)).drop(found)
+    return parts.withColumn("text", F.when(some, new).otherwise(text)).drop(found)
