@@ -208,5 +208,5 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
         found += "_"
     some = F.size(found) > 0
     new = _replaced(text, _ANY, F.col(found), lambda m: _pseudonym(m, key))
-    parts = documents.withColumn(found, F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(f"({_ANY})"), 1)))
+    parts = documents.withColumn(found, F.when(text.rlike("[0-9@=:]|AKIA"), F.regexp_extract_all(text, F.lit(f"({_ANY})"), 1)))
     return parts.withColumn("text", F.when(some, new).otherwise(text)).drop(found)
