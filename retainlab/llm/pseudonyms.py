@@ -5,6 +5,12 @@ dates are checked, numbered within their format and permuted by a keyed Feistel
 network over exactly that range: the result is valid again, different values stay
 different, and equal values stay linked across documents.  Mail names and access
 keys are permuted letter by letter the same way.  Who holds the key can reverse it.
+
+Phone numbers are found with a + and their country's number, in any grouping, or
+as 3-3-4 digits.  Dates are found with a year of four digits from 1900 to 2099, first
+or last.  With slashes 5/4/1999 is the 4th of May, with dots or hyphens the 5th of
+April; the other order is read where only that gives a month.  Names of months,
+years of two digits and other national phone numbers are not found.
 """
 
 from __future__ import annotations
@@ -18,9 +24,19 @@ _ROUNDS = 10
 _EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _SECRET = (r"""\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_/+.-]{12,}""")
 _ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-_DATE = r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
+_DATE = "|".join((
+    r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])",
+    r"(?<!\d|\d[./])(?:(?:19|20)\d\d(?:/\d\d?/|\.\d\d?\.)\d\d?|\d\d?(?:/\d\d?/|\.\d\d?\.)(?:19|20)\d\d)(?![./]?\d)",
+    r"(?<![\d-])\d\d?-\d\d?-(?:19|20)\d\d(?![\d-])"))
 _SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
-_PHONE = r"(?<![\d(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_MORE = rf"(?:[ .()/-]{{0,2}}(?!{_DATE})\d)"
+# Where a country's numbers have one length, a number that follows is not taken for a part.
+_PHONE = "|".join((
+    r"(?<![\d(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    *(rf"(?<!\d)\+(?:{countries})(?: ?\(0\))?{_MORE}{{{size}}}(?!\d)" for countries, size in (
+        ("[17]|20|30|44|52|63|9[012]", 10), ("27|3[134]|4[18]|61|351|420", 9), ("4[57]|65|852", 8))),
+    rf"(?<!\d)\+\d{_MORE}{{7,14}}(?!\d)"))
 _CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 _NUMBER = "|".join((_ADDRESS, _DATE, _SOCIAL, _PHONE))
 # Numbers with at most two marks between them; none of them begins a mail name.
@@ -46,7 +62,7 @@ def _noise(key: str, *parts: Column) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def permuted_number(value: Column, a: int, b: int, key: str) -> Column:
+def permuted_number(value: Column, a: int | Column, b: int | Column, key: str) -> Column:
     """A keyed permutation of the integers from 0 to ``a * b - 1``, below 2**52."""
 
     def step(state: Column, i: Column) -> Column:
@@ -126,8 +142,16 @@ def _card(found: Column, key: str) -> Column:
 
 def _phone(found: Column, key: str) -> Column:
     digits = _digits(found)
-    number = permuted_number(F.right(digits, F.lit(10)).cast("long"), 10 ** 5, 10 ** 5, key + "phone")
-    return _refilled(found, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), _padded(number, 10)))
+    # The country stays, and so does a zero in brackets, which is not dialled from abroad.
+    national = F.length(F.regexp_replace(_digits(F.regexp_replace(found, r"\(0\)", "")), f"^{_COUNTRY}", ""))
+    size = F.when(found.startswith("+"), F.least(national, F.lit(10))).otherwise(10)
+
+    def renumbered(n: Column) -> Column:
+        power = lambda x: F.round(F.pow(F.lit(10), F.floor(x / 2))).cast("long")
+        number = permuted_number(F.right(digits, n).cast("long"), power(n), power(n + 1), key + "phone")
+        return _refilled(found, F.concat(F.substring(digits, F.lit(1), F.length(digits) - n), _padded(number, n)))
+
+    return _let(size, renumbered)
 
 
 def _address(found: Column, key: str) -> Column:
@@ -141,9 +165,27 @@ def _address(found: Column, key: str) -> Column:
 def _date(found: Column, key: str) -> Column:
     # 1900-01-01 to 2099-12-31 are 17 * 4297 days.
     first = F.lit("1900-01-01").cast("date")
-    day = F.try_to_date(found, "yyyy-MM-dd")
-    new = F.date_add(first, permuted_number(F.datediff(day, first).cast("long"), 17, 4297, key + "date").cast("int"))
-    return F.when(day.isNotNull(), new.cast("string")).otherwise(found)
+    at = lambda n: F.date_add(first, n.cast("int"))
+    permuted = lambda n: permuted_number(n, 17, 4297, key + "date")
+    parts, mark = F.split(found, "[./-]"), F.regexp_extract(found, "[./-]", 0)
+    part = lambda i: F.get(parts, F.lit(i))
+    year_first, slashes = F.length(part(0)) == 4, mark == "/"
+    month_first = F.when(slashes, part(0).cast("int") <= 12).otherwise(part(1).cast("int") > 12)
+    # Read against the custom of its mark, a date needs a day above 12 to be read so again.
+    unusual = ~year_first & (month_first != slashes)
+    in_order = lambda y, m, d: F.when(year_first, F.array(y, m, d)).when(month_first, F.array(m, d, y)).otherwise(F.array(d, m, y))
+    iso = F.when(year_first, F.concat_ws("-", part(0), _padded(part(1), 2), _padded(part(2), 2))).otherwise(
+        F.concat_ws("-", part(2), _padded(F.when(month_first, part(0)).otherwise(part(1)), 2), _padded(F.when(month_first, part(1)).otherwise(part(0)), 2)))
+    wide = F.forall(parts, lambda p: F.length(p) > 1)
+    short = lambda n: F.when(wide, _padded(n, 2)).otherwise(n.cast("string"))
+
+    def moved(day: Column) -> Column:
+        n = F.datediff(day, first).cast("long")
+        again = F.aggregate(F.sequence(F.lit(1), F.lit(64)), permuted(n), lambda s, _: F.when(F.dayofmonth(at(s)) > 12, s).otherwise(permuted(s)))
+        new = _let(at(F.when(unusual, again).otherwise(permuted(n))), lambda d: in_order(F.year(d).cast("string"), short(F.month(d)), short(F.dayofmonth(d))))
+        return F.when(day.isNotNull(), F.regexp_replace(F.array_join(new, "-"), F.lit("-"), mark)).otherwise(found)
+
+    return _let(F.try_to_date(iso, "yyyy-MM-dd"), moved)
 
 
 def _social(found: Column, key: str) -> Column:
