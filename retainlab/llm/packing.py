@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainlab.llm.encoding import encoder, read_definition
@@ -73,3 +73,9 @@ def pack(documents: DataFrame, tokenizer_path: str, end_id: int, longest: int =
 def write_buckets(sequences: DataFrame, path: str) -> None:
     """Write the sequences with one folder per length, for batches of equal lengths."""
     sequences.hint("rebalance", "length").write.partitionBy("length").parquet(path)
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """The sequences that ``write_buckets`` wrote; a filter on ``length`` reads that folder only."""
+    stored = spark.read.schema(f"{_SCHEMA}, sequence_id long, offset long").parquet(path)
+    return stored.select("doc_id", "start", "length", "doc_tokens", "tokens", "sequence_id", "offset")

@@ -38,8 +38,10 @@ def host_judgement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place and checksum of every piece of every document."""
-    pieces = packing.pack(read(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), end_id=1)
+    """Place and checksum of every piece of every document, read back from the buckets."""
+    path = new_path(spark, "sequences")
+    packing.write_buckets(packing.pack(read(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), end_id=1), path)
+    pieces = packing.read_buckets(spark, path)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
