@@ -58,10 +58,10 @@ class Neighbours(NamedTuple):
         latent = (rows - self.mean) @ self.axes
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
-    def votes(self, rows: np.ndarray, nearest: int) -> np.ndarray:
-        """The neighbours' mean label, weighted by similarity."""
+    def votes(self, rows: np.ndarray, nearest: int, unlabelled: float) -> np.ndarray:
+        """The neighbours' mean label, weighted by similarity; ``unlabelled`` if there are none."""
         if not len(self.labels):
-            return np.full(len(rows), 0.5)
+            return np.full(len(rows), unlabelled)
         near = self.project(rows) @ self.vectors.T
         k = min(nearest, near.shape[1])
         at = np.argpartition(-near, k - 1, axis=1)[:, :k]
@@ -81,13 +81,13 @@ def fit(rows: np.ndarray, labels: np.ndarray, axes: int = 32, form_weight: float
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, sample: int = 2000, nearest: int = 15,
-                  folds: int = 4, held_out: int = 2) -> DataFrame:
+                  folds: int = 4, held_out: int = 2, unlabelled: float = 0.5) -> DataFrame:
     """All columns of ``documents``, ``held_out`` and ``quality_score`` (0 to 1) of every whole text.
 
     At most ``sample`` labelled texts of each kind, none from the held-out fold,
     are the neighbours, so their table has a fixed greatest size.  A text without
     a word, null ones too, is compared by that alone.  Without any labels every
-    score is 0.5.  Columns of these names are replaced.
+    score is ``unlabelled``.  Columns of these names are replaced.
     """
     spark = documents.sparkSession
     ship_library(spark)
@@ -109,7 +109,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample: int = 2000, n
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                votes = space.value.votes(terms(part.column(at).to_pylist()), nearest)
+                votes = space.value.votes(terms(part.column(at).to_pylist()), nearest, unlabelled)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(votes, pa.float64())], schema=part.schema)
 
     return out.mapInArrow(score, out.schema)
