@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.llm import (contamination, host_rules, packing, pseudonyms, quality, shingle_join, token_files,
-                           toxicity, web_archive)
+from retainlab.llm import (collocations, contamination, fingerprints, host_rules, packing, pseudonyms, quality,
+                           shingle_join, source_divergence, token_files, toxicity, web_archive)
 from retainlab.llm.store import new_path
 
 _KEY = "spark.retainlab.pseudonym.key"
@@ -90,3 +90,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score_quality(documents, read(spark, data_dir, "labels"))
     return scored.select("doc_id", "held_out", F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return source_divergence.audit_sources(read(spark, data_dir, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language."""
+    return collocations.mine_phrases(read(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its fingerprint and the group of near copies it belongs to."""
+    return fingerprints.near_copies(read(spark, data_dir, "documents"))
