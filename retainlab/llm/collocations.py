@@ -29,7 +29,7 @@ from retainlab.session import ship_library
 _FOLD = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _LONGEST = 5
 #: Bytes of text that a task looks at together, and the size of a bit table.
-_CHUNK = 6_000_000
+_CHUNK = 3_000_000
 _TABLE_BITS = 26
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(8)] + [(1 << 64) - 1], dtype=np.uint64)
 _ROWS = "lang string, phrase binary, size int, key long, n long"
