@@ -71,8 +71,11 @@ def pack(documents: DataFrame, tokenizer_path: str, end_id: int, longest: int =
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write the sequences with one folder per length, for batches of equal lengths."""
-    sequences.hint("rebalance", "length").write.partitionBy("length").parquet(path)
+    """Write the sequences with one folder per length, for batches of equal lengths.
+
+    Each task writes its own sequences, one file for each length that it has, so tokens are not shuffled.
+    """
+    sequences.write.partitionBy("length").parquet(path)
 
 
 def read_buckets(spark: SparkSession, path: str) -> DataFrame:
