@@ -346,7 +346,7 @@ def fit_uplift_forest(train: DataFrame, features: Sequence[str], n_trees: int =
         rate_c = np.where(st[..., 2] > 0, st[..., 3] / st[..., 2], np.nan)
     uplift = np.nan_to_num(rate_c - rate_t, nan=0.0)
     return UpliftForest(Forest(features, edges, depth, feat, thr, {"uplift": uplift},
-                               {"n_trees": n_trees, "min_leaf": min_leaf}))
+                               {"n_trees": n_trees, "depth": depth, "min_leaf": min_leaf, "n_bins": n_bins, "mtry": mtry, "seed": seed}))
 
 
 # ================================================================ causal forest
@@ -414,4 +414,5 @@ def fit_causal_forest(train: DataFrame, features: Sequence[str], n_trees: int =
     with np.errstate(divide="ignore", invalid="ignore"):
         tau = np.where(est[..., 2] > 0, est[..., 1] / est[..., 2], 0.0)
     return CausalForest(Forest(features, edges, depth, feat, thr, {"tau": tau},
-                               {"n_trees": n_trees, "min_leaf": min_leaf}))
+                               {"n_trees": n_trees, "depth": depth, "min_leaf": min_leaf, "n_bins": n_bins, "mtry": mtry,
+                                "sample": sample, "seed": seed}))

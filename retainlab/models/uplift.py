@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainlab.models.common import feature_array, materialise
-from retainlab.models.forests import fit_causal_forest, fit_uplift_forest
+from retainlab.models.forests import CausalForest, UpliftForest, fit_causal_forest, fit_uplift_forest
 from retainlab.operators.ranking import hash_uniform
 
 
@@ -44,6 +45,17 @@ class BoostSettings:
                             seed=self.seed, featuresCol="features", labelCol="label")
 
 
+def churn_classifier(base: BoostSettings | Estimator) -> tuple[Estimator, dict]:
+    """An unfitted classifier that reads ``features`` and ``label``, and its settings.
+
+    ``base`` is any MLlib classifier that gives probabilities, or the settings of boosted trees.
+    """
+    if isinstance(base, BoostSettings):
+        return base.classifier(), asdict(base)
+    own = base.copy({base.featuresCol: "features", base.labelCol: "label"})
+    return own, {"classifier": type(base).__name__} | {p.name: own.getOrDefault(p) for p in own.params if own.isDefined(p)}
+
+
 T_LEARNER = BoostSettings(100, 4, 0.1, 0.8, 0.8)
 X_OUTCOME = BoostSettings(120, 4, 0.08, 0.8, 0.8)
 X_PROPENSITY = BoostSettings(80, 3, 0.1, 1.0, 1.0)
@@ -76,15 +88,17 @@ def _pred(model, df: DataFrame, name: str) -> DataFrame:
 class TLearner:
     """One churn classifier per arm; uplift = p_control - p_treated."""
     features: list[str]
-    control: GBTClassificationModel
-    treated: GBTClassificationModel
+    control: Model
+    treated: Model
+    settings: dict = field(default_factory=dict)
 
     @staticmethod
-    def fit(train: DataFrame, features: Sequence[str], settings: BoostSettings = T_LEARNER) -> "TLearner":
+    def fit(train: DataFrame, features: Sequence[str], base: BoostSettings | Estimator = T_LEARNER) -> "TLearner":
+        classifier, settings = churn_classifier(base)
         rows = with_vector(train, features).withColumn("label", F.col("outcome").cast("double"))
-        c, t = in_parallel(lambda: settings.classifier().fit(rows.where(F.col("treatment") == 0)),
-                           lambda: settings.classifier().fit(rows.where(F.col("treatment") == 1)))
-        return TLearner(list(features), c, t)
+        c, t = in_parallel(lambda: classifier.fit(rows.where(F.col("treatment") == 0)),
+                           lambda: classifier.fit(rows.where(F.col("treatment") == 1)))
+        return TLearner(list(features), c, t, settings)
 
     def transform(self, df: DataFrame) -> DataFrame:
         v = with_vector(df, self.features)
@@ -97,12 +111,14 @@ class TLearner:
 class SLearner:
     """One churn classifier with treatment as a feature, scored under both arms."""
     features: list[str]
-    model: GBTClassificationModel
+    model: Model
+    settings: dict = field(default_factory=dict)
 
     @staticmethod
-    def fit(train: DataFrame, features: Sequence[str], settings: BoostSettings = T_LEARNER) -> "SLearner":
+    def fit(train: DataFrame, features: Sequence[str], base: BoostSettings | Estimator = T_LEARNER) -> "SLearner":
+        classifier, settings = churn_classifier(base)
         rows = with_vector(train, features, [F.col("treatment")]).withColumn("label", F.col("outcome").cast("double"))
-        return SLearner(list(features), settings.classifier().fit(rows))
+        return SLearner(list(features), classifier.fit(rows), settings)
 
     def transform(self, df: DataFrame) -> DataFrame:
         c = _prob(self.model, with_vector(df, self.features, [F.lit(0)]), "p_control").drop("features")
@@ -125,6 +141,7 @@ class XLearner:
     tau0: GBTRegressionModel
     tau1: GBTRegressionModel
     g: GBTClassificationModel
+    settings: dict = field(default_factory=dict)
 
     @staticmethod
     def fit(train: DataFrame, features: Sequence[str], outcome: BoostSettings = X_OUTCOME,
@@ -141,7 +158,7 @@ class XLearner:
             "label", F.col("_mu1") - F.col("outcome"))
         tau1, tau0 = in_parallel(lambda: outcome.regressor().fit(treated),
                                  lambda: outcome.regressor().fit(control))
-        return XLearner(list(features), mu0, mu1, tau0, tau1, g)
+        return XLearner(list(features), mu0, mu1, tau0, tau1, g, {"outcome": asdict(outcome), "propensity": asdict(propensity)})
 
     def transform(self, df: DataFrame) -> DataFrame:
         v = with_vector(df, self.features)
@@ -187,12 +204,16 @@ def residualise(train: DataFrame, features: Sequence[str], folds: int = 2, seed:
 @dataclass
 class UpliftForestLearner:
     """KL-divergence uplift forest (200 trees, depth 6, leaves of at least 100 rows)."""
-    forest: object
+    forest: UpliftForest
 
     @staticmethod
     def fit(train: DataFrame, features: Sequence[str]) -> "UpliftForestLearner":
         return UpliftForestLearner(fit_uplift_forest(train, features))
 
+    @property
+    def settings(self) -> dict:
+        return self.forest.forest.meta
+
     def transform(self, df: DataFrame) -> DataFrame:
         return df.join(self.forest.transform(df), "user_id")
 
@@ -200,12 +221,16 @@ class UpliftForestLearner:
 @dataclass
 class CausalForestLearner:
     """Honest causal forest on cross-fitted residuals; uplift is the negated treated-minus-control effect."""
-    forest: object
+    forest: CausalForest
 
     @staticmethod
     def fit(train: DataFrame, features: Sequence[str]) -> "CausalForestLearner":
         res = materialise(residualise(train, features))
         return CausalForestLearner(fit_causal_forest(res, features))
 
+    @property
+    def settings(self) -> dict:
+        return self.forest.forest.meta
+
     def transform(self, df: DataFrame) -> DataFrame:
         return df.join(self.forest.transform(df), "user_id")

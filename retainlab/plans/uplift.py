@@ -7,16 +7,19 @@ materialised, so every learner reads a fixed table.
 
 from __future__ import annotations
 
-import inspect
 import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.models.common import materialise, model_features, save_json
-from retainlab.models.uplift import (CausalForestLearner, SLearner, TLearner, UpliftForestLearner, XLearner,
+from retainlab.models.common import materialise, model_features
+from retainlab.models.store import load_learner, save_learner
+from retainlab.models.uplift import (T_LEARNER, CausalForestLearner, SLearner, TLearner, UpliftForestLearner, XLearner,
                                      in_parallel)
 from retainlab.operators import cohort as C
 from retainlab.operators import features as FE
@@ -126,104 +129,164 @@ def fit_all(table: DataFrame, learners: dict[str, Callable] | None = None) -> di
     return {name: (model, secs, err) for name, model, secs, err in results}
 
 
-def score_all(table: DataFrame, fitted: dict[str, tuple]) -> DataFrame:
-    """One row per experiment user with ``uplift_<model>`` per fitted model and the T-learner quadrant."""
-    base = table.select("user_id", "treatment", "outcome", "campaign_type", "true_persuadability", "is_test")
-    out = base
+def model_scores(table: DataFrame, fitted: dict[str, tuple]) -> DataFrame:
+    """One row per user and model, with both arms' churn probabilities where the model has them.
+
+    A model that failed keeps its rows, with NULL scores.
+    """
+    parts = []
     for name, (model, _, _) in fitted.items():
-        col = score_col(name)
-        if model is None:
-            out = out.withColumn(col, F.lit(None).cast("double"))
-            continue
-        scored = model.transform(table)
-        extra = ["p_control", "p_treated"] if name == "t_learner" else []
-        out = out.join(scored.select("user_id", F.col("uplift").alias(col), *extra), "user_id", "left")
-    quadrant = U.quadrants(out, uplift="uplift_t_learner") if "p_control" in out.columns else F.lit(None).cast("string")
-    return out.withColumn("quadrant", quadrant)
+        scored = table if model is None else model.transform(table)
+        optional = [F.col(c) if c in scored.columns else F.lit(None).cast("double").alias(c) for c in ("uplift", "p_control", "p_treated")]
+        parts.append(scored.select("user_id", F.lit(name).alias("model"), "treatment", "outcome", "is_test", *optional))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def leaderboard(scored: DataFrame, fitted: dict[str, tuple]) -> DataFrame:
-    """Held-out Qini, AUUC and mean uplift per model; the best non-failed Qini is marked."""
-    spark = scored.sparkSession
-    test = scored.where(F.col("is_test"))
-    parts = []
-    for name, (model, secs, err) in fitted.items():
-        if model is None:
-            parts.append(spark.createDataFrame([(name, None, None, None, float(secs), True)],
-                                               "model string, qini double, auuc double, mean_uplift double, "
-                                               "fit_seconds double, failed boolean"))
+def score_columns(scores: DataFrame, models: Sequence[str] = tuple(LEARNERS)) -> DataFrame:
+    """The scores with one row per user: ``uplift_<model>`` columns and the T-learner's quadrant."""
+    of = lambda model, column: F.max(F.when(F.col("model") == model, F.col(column)))
+    wide = scores.groupBy("user_id").agg(
+        F.first("treatment").alias("treatment"), F.first("outcome").alias("outcome"), F.first("is_test").alias("is_test"),
+        *[of(m, "uplift").alias(score_col(m)) for m in models],
+        *[of("t_learner", c).alias(c) for c in ("p_control", "p_treated")])
+    return wide.withColumn("quadrant", F.when(F.col("p_control").isNotNull(), U.quadrants(wide, uplift="uplift_t_learner"))).drop("p_control", "p_treated")
+
+
+_RUN = "model string, fit_seconds double, failed boolean, error string, params string"
+
+
+def run_table(spark: SparkSession, fitted: dict[str, tuple]) -> DataFrame:
+    """What each fit took, its settings, and whether and why it failed."""
+    rows = [(name, float(seconds), model is None, error, None if model is None else json.dumps(model.settings))
+            for name, (model, seconds, error) in fitted.items()]
+    return spark.createDataFrame(rows, _RUN)
+
+
+def leaderboard(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """Held-out Qini, AUUC and mean uplift per model; the best non-failed Qini is marked.
+
+    ``scores`` has the rows of ``model_scores``, ``runs`` one row per model.
+    """
+    spark, parts, settled = scores.sparkSession, [], runs.collect()
+    test = scores.where(F.col("is_test"))
+    schema = "model string, qini double, auuc double, mean_uplift double, fit_seconds double, failed boolean"
+    for run in settled:
+        if run.failed:
+            parts.append(spark.createDataFrame([(run.model, None, None, None, run.fit_seconds, True)], schema))
             continue
-        rows = test.select("user_id", F.col(score_col(name)).alias("score"), "treatment", "outcome")
+        rows = test.where(F.col("model") == run.model).select("user_id", F.col("uplift").alias("score"), "treatment", "outcome")
         q = U.qini_coefficient(rows).select("qini")
         a = U.auuc(rows).select("auuc")
         m = rows.agg(F.avg("score").alias("mean_uplift"))
         parts.append(q.crossJoin(a).crossJoin(m).select(  # single-row metrics side by side
-            F.lit(name).alias("model"), "qini", "auuc", "mean_uplift", F.lit(float(secs)).alias("fit_seconds"),
+            F.lit(run.model).alias("model"), "qini", "auuc", "mean_uplift", F.lit(run.fit_seconds).alias("fit_seconds"),
             F.lit(False).alias("failed")))
-    board = parts[0]
-    for p in parts[1:]:
-        board = board.unionByName(p)
-    best = board.where(~F.col("failed")).agg(F.max_by("model", "qini").alias("_best"))
+    board = materialise(reduce(DataFrame.unionByName, parts))
+    position = F.array_position(F.array(*[F.lit(r.model) for r in settled]), F.col("model"))
+    best = board.where(~F.col("failed")).agg(F.max_by("model", F.struct("qini", -position)).alias("_best"))
     return board.crossJoin(best).select("model", "qini", "auuc", "mean_uplift", "fit_seconds", "failed",
                                         F.coalesce(F.col("model") == F.col("_best"), F.lit(False)).alias("is_best"))
 
 
-def write_run_table(board: DataFrame, path: str) -> None:
-    """Persist the leaderboard with each learner's settings as ``params``."""
-    settings = [(name, json.dumps({k: v.default for k, v in inspect.signature(fit).parameters.items()
-                                   if v.default is not v.empty}, default=str)) for name, fit in LEARNERS.items()]
-    params = board.sparkSession.createDataFrame(settings, "model string, params string")
-    write_parquet(board.join(params, "model", "left"), path)
+def _store(spark: SparkSession, data_dir: str, name: str) -> str:
+    return output_dir(spark, f"uplift_models/{name}", data_dir)
+
 
+def uplift_model_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the five uplift models, save them, and write every model's score per experiment user.
 
-def _fit_and_score(spark: SparkSession, data_dir: str):
+    This is the only job that fits them all; the others read what it has
+    written.  Run it again when the tables have changed.
+    """
     table = uplift_training_table(spark, data_dir)
     fitted = fit_all(table)
-    scored = materialise(score_all(table, fitted))
-    return table, fitted, scored
+    for name, (model, _, _) in fitted.items():
+        if model is not None:
+            save_learner(spark, model, _store(spark, data_dir, name))
+    write_parquet(run_table(spark, fitted), _store(spark, data_dir, "runs"))
+    path = _store(spark, data_dir, "scores")
+    write_parquet(model_scores(table, fitted), path)
+    return spark.read.parquet(path)
+
+
+def stored_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The written scores and the table of fits; where there are none yet, the models are fitted first."""
+    paths = [_store(spark, data_dir, name) for name in ("scores", "runs")]
+    try:
+        return tuple(spark.read.parquet(p) for p in paths)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return uplift_model_scores_job(spark, data_dir), spark.read.parquet(paths[1])
+
+
+def saved_models(spark: SparkSession, data_dir: str) -> dict[str, object]:
+    """The saved uplift models by name, without those whose fit failed."""
+    _, runs = stored_scores(spark, data_dir)
+    return {r.model: load_learner(spark, _store(spark, data_dir, r.model)) for r in runs.where(~F.col("failed")).collect()}
+
+
+def experiment_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign type and true persuadability of every user in the experiment."""
+    truth = read_table(spark, data_dir, "ground_truth").select("user_id", F.col("persuadability").alias("true_persuadability"))
+    return campaign_per_user(read_table(spark, data_dir, "campaigns")).select("user_id", "campaign_type").join(truth, "user_id", "left")
 
 
 def uplift_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit all uplift learners, persist them, write predictions and the leaderboard; return predictions."""
-    _, fitted, scored = _fit_and_score(spark, data_dir)
-    for name, (model, _, _) in fitted.items():
-        if model is not None:
-            save_uplift_model(spark, model, output_dir(spark, f"uplift_models/{name}", data_dir))
-    board = leaderboard(scored, fitted)
-    write_run_table(board, output_dir(spark, "uplift_leaderboard", data_dir))
-    cols = PREDICTION_COLUMNS + [score_col(n) for n in fitted] + ["true_persuadability"]
-    preds = scored.select(*cols)
+    """Uplift of every model and the quadrant of each experiment user, written with the leaderboard."""
+    scores, runs = stored_scores(spark, data_dir)
+    write_run_table(leaderboard(scores, runs), runs, output_dir(spark, "uplift_leaderboard", data_dir))
+    columns = [*PREDICTION_COLUMNS, *map(score_col, LEARNERS), "true_persuadability"]
     path = output_dir(spark, "uplift_predictions", data_dir)
-    write_parquet(preds, path)
+    write_parquet(score_columns(scores).join(experiment_users(spark, data_dir), "user_id").select(*columns), path)
     return spark.read.parquet(path)
 
 
+def write_run_table(board: DataFrame, runs: DataFrame, path: str) -> None:
+    """Persist the leaderboard with each model's settings as ``params``."""
+    write_parquet(board.join(runs.select("model", "params", "error"), "model", "left"), path)
+
+
 def uplift_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out Qini, AUUC and mean uplift of every learner, same split; settings are recorded with them."""
-    _, fitted, scored = _fit_and_score(spark, data_dir)
-    board = materialise(leaderboard(scored, fitted))
-    write_run_table(board, output_dir(spark, "uplift_leaderboard", data_dir))
+    scores, runs = stored_scores(spark, data_dir)
+    board = leaderboard(scores, runs)
+    write_run_table(board, runs, output_dir(spark, "uplift_leaderboard", data_dir))
     return board
 
 
 def uplift_vs_truth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation and least-squares line of each model's uplift on true persuadability."""
-    _, fitted, scored = _fit_and_score(spark, data_dir)
-    return U.uplift_vs_truth(scored, [score_col(n) for n in fitted]).withColumn(
+    scores, _ = stored_scores(spark, data_dir)
+    scored = score_columns(scores).join(experiment_users(spark, data_dir), "user_id")
+    return U.uplift_vs_truth(scored, [score_col(n) for n in LEARNERS]).withColumn(
         "model", F.when(F.col("model") == "uplift_random_forest", "uplift_random_forest")
         .otherwise(F.regexp_replace("model", "^uplift_", "")))
 
 
 def best_uplift_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uplift score column with the highest mean in the scored table."""
-    _, fitted, scored = _fit_and_score(spark, data_dir)
-    return U.best_uplift_column(scored.select(*[score_col(n) for n in fitted]))
+    scores, _ = stored_scores(spark, data_dir)
+    return U.best_uplift_column(score_columns(scores).select(*map(score_col, LEARNERS)))
+
 
+def base_learners() -> dict:
+    """The classifiers that are compared unless others are given; they need a running session."""
+    return {"logistic_regression": LogisticRegression(maxIter=100, regParam=0.01),
+            "random_forest": RandomForestClassifier(numTrees=100, maxDepth=6, seed=42),
+            "boosted_trees": T_LEARNER}
 
-def save_uplift_model(spark: SparkSession, model, path: str) -> None:
-    """Persist every MLlib model inside a learner under ``path/<part>``."""
-    for part, value in model.__dict__.items():
-        if hasattr(value, "write"):
-            value.write().overwrite().save(f"{path}/{part}")
-        elif hasattr(value, "forest"):
-            save_json(spark, f"{path}/{part}", value.forest.to_json())
+
+def uplift_base_learners_job(spark: SparkSession, data_dir: str, bases: dict | None = None) -> DataFrame:
+    """The T- and the S-learner with each base classifier, compared on held-out users.
+
+    ``bases`` maps names to unfitted MLlib classifiers, or settings of boosted trees.
+    """
+    table = uplift_training_table(spark, data_dir)
+    bases = base_learners() if bases is None else bases
+    named = {f"{learner}/{base}": (lambda rows, features, fit=fit, value=value: fit(rows, features, value))
+             for learner, fit in (("t_learner", TLearner.fit), ("s_learner", SLearner.fit)) for base, value in bases.items()}
+    fitted = fit_all(table, named)
+    board = leaderboard(materialise(model_scores(table, fitted)), run_table(spark, fitted))
+    parts = F.split("model", "/", 2)
+    return board.select(parts[0].alias("learner"), parts[1].alias("base_learner"), "qini", "auuc", "mean_uplift", "failed", "is_best")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from retainlab.operators.comparison import column_differences
 from retainlab.operators.profiling import correlation_matrix
 from retainlab.plans import feature_sql, jobs
 from retainlab.session import output_dir
@@ -24,6 +25,23 @@ def test_same_users_and_counts(both):
     assert sorted(map(tuple, table.select(columns).collect()), key=repr) == sorted(map(tuple, other.select(columns).collect()), key=repr)
 
 
+def test_only_default_rules_separate_both_tables(spark, sf0001, odd_dir):
+    free = {"plan_encoded", "duration_trend_ratio", "weekend_ratio", "engagement_cv", "n_plan_changes", "payment_failure_rate", "avg_satisfaction"}
+    for folder in (sf0001, odd_dir):
+        rows = feature_sql.churn_features_sql_diff_job(spark, folder).collect()
+        assert len(rows) > 60 and len({r.n_users for r in rows}) == 1
+        assert all(r.in_dataframe and r.in_sql for r in rows)
+        assert {r.column_name for r in rows if r.n_different} <= free
+
+
+def test_column_differences(spark):
+    a = spark.createDataFrame([(1, "X ", 1.0, None), (2, "y", 2.0, 5), (3, None, None, 6), (4, "z", 1.0, 7)], "k int, t string, v double, only_a int")
+    b = spark.createDataFrame([(1, "x", 1.0000000001), (2, "n", 2.5), (3, "q", None), (5, "z", 1.0)], "k long, t string, v double")
+    found = {r.column_name: tuple(r)[1:] for r in column_differences(a, b, "k").collect()}
+    assert found == {"k": (True, True, 3, 2, 0, 0.0), "t": (True, True, 3, 2, 1, None), "v": (True, True, 3, 1, 0, 0.5),
+                     "only_a": (True, False, 3, None, None, None)}
+
+
 def test_spelling_of_a_plan_is_no_change(both):
     table, other = both
     ours = {r.user_id: r.n_plan_changes for r in table.filter("n_plan_changes > 0").collect()}
