@@ -43,6 +43,7 @@ LAYOUTS = (
     Layout(("conversations[].from", "conversations[].value"), turns="conversations", role="from", text="value"),
     Layout(("instruction", "output"), parts=(("instruction", "user"), ("output", "assistant"))),
     Layout(("input", "instruction", "output"), parts=(("instruction", "user"), ("input", "user"), ("output", "assistant"))),
+    Layout(("instruction", "output", "system"), parts=(("system", "system"), ("instruction", "user"), ("output", "assistant"))),
     Layout(("completion", "prompt"), parts=(("prompt", "user"), ("completion", "assistant"))),
     Layout(("prompt", "response"), parts=(("prompt", "user"), ("response", "assistant"))),
     Layout(("prompt", "response", "system"), parts=(("system", "system"), ("prompt", "user"), ("response", "assistant"))),
@@ -74,8 +75,10 @@ def canonical_turns(record: dict) -> list[tuple[str, str]]:
 
     Paths that no layout has are left out of the fingerprint.  A null text or
     role is an empty one, and a null or empty list has no turns.  A record in an
-    unknown layout is an error.
+    unknown layout, or with something else than text in a turn, is an error.
     """
+    if not isinstance(record, dict):
+        raise ValueError("the record is no object")
     paths = field_paths(record) & _PATHS
     if not paths and any(name in record and not record[name] for name in _LISTS):
         return []
@@ -86,6 +89,8 @@ def canonical_turns(record: dict) -> list[tuple[str, str]]:
         turns = [(t.get(layout.role), t.get(layout.text)) for t in record[layout.turns]]
     else:
         turns = [(role, record[field]) for field, role in layout.parts if record[field] is not None]
+    if not all(part is None or isinstance(part, str) for turn in turns for part in turn):
+        raise ValueError("a turn holds something else than text")
     return [(ROLES.get(role, role) or "", text or "") for role, text in turns]
 
 
@@ -141,30 +146,42 @@ def format_conversations(records: DataFrame) -> DataFrame:
     """Format JSON records (conv_id, record) of any known layout.
 
     ``formatted`` is the text and ``loss_spans`` lists start and length, in code
-    points, of the assistant texts in it.  A null record has no turns.
+    points, of the assistant texts in it.  A null record has no turns.  A record
+    that can't be read has an ``error`` that says why, and no text.
     """
     ship_library(records.sparkSession)
 
+    def formatted(record: str | None) -> tuple[str | None, list[tuple[int, int]], str | None]:
+        try:
+            return *format_turns(canonical_turns(json.loads(record)) if record else []), None
+        except ValueError as error:
+            return None, [], str(error)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [format_turns(canonical_turns(json.loads(r)) if r else []) for r in batch.column(1).to_pylist()]
-            spans = [[{"start": a, "length": n} for a, n in spans] for _, spans in found]
+            found = [formatted(r) for r in batch.column(1).to_pylist()]
+            spans = [[{"start": a, "length": n} for a, n in spans] for _, spans, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([text for text, _ in found], pa.string()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))],
-                names=["conv_id", "formatted", "loss_spans"])
+                [batch.column(0), pa.array([text for text, _, _ in found], pa.string()),
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
+                 pa.array([error for _, _, error in found], pa.string())],
+                names=["conv_id", "formatted", "loss_spans", "error"])
 
     return records.select(F.col("conv_id").cast("long"), "record").mapInArrow(
-        run, "conv_id long, formatted string, loss_spans array<struct<start:long,length:long>>")
+        run, "conv_id long, formatted string, loss_spans array<struct<start:long,length:long>>, error string")
 
 
 def digest_formatted(formatted: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests of turns and of the text under the loss mask, read back from the output."""
+    """Counts and SHA-256 digests of turns and of the text under the loss mask, read back from the output.
+
+    Records with an error count as ones without turns.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                text = text or ""
                 turns = read_turns(text)
                 loss = "".join(unescaped(text[s["start"]:s["start"] + s["length"]]) for s in spans)
                 whole = "".join(f"{role}\n{body}\n" for role, body in turns)

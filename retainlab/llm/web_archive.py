@@ -8,6 +8,7 @@ framed as an HTTP response in chunked transfer coding.  Blocks above
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -24,15 +25,17 @@ RECORDS_PER_FILE = 2_000
 _CHUNK = 8_192
 _END = "\r\n\r\n"
 _SALTS = 32
+_PAGES = ("response", "revisit", "continuation")
 
 
 def _id(page_id: int | None, row: int) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}:{row:x}>"
 
 
-def _page(record_id: str) -> int | None:
-    page = record_id.split(":")[2]
-    return int(page) if page else None
+def _page(record_id: str | None) -> int | None:
+    """The page behind a record id of this module; ids of other archives name none."""
+    own = re.match(r"<urn:page:(-?\d+):", record_id or "")
+    return int(own[1]) if own else None
 
 
 def _chunked(payload: str) -> str:
@@ -117,37 +120,37 @@ def write_archives(pages: DataFrame, path: str, date: str, revisit_from: int = 1
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (lower-case names) and block of each record of an uncompressed archive."""
+    """Headers (lower-case names) and block of each record of an uncompressed archive, WARC 1.0 or 1.1."""
     at = 0
     while at < len(archive):
         head = archive.index(b"\r\n\r\n", at)
         lines = archive[at:head].decode().split("\r\n")
-        headers = {k.lower(): v for k, v in (line.split(": ", 1) for line in lines[1:])}
+        headers = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
         end = head + 4 + int(headers["content-length"])
-        if lines[0] != "WARC/1.1" or archive[end:end + 4] != b"\r\n\r\n":
+        if lines[0] not in ("WARC/1.0", "WARC/1.1") or archive[end:end + 4] != b"\r\n\r\n":
             raise ValueError(f"no whole WARC record at byte {at}")
         yield headers, archive[head + 4:end]
         at = end + 4
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per archived page.
+    """One row per archived page, from this module's archives or others.
 
+    ``page_id`` is null for records of other archives, which ``record_id`` and ``url`` name.  Files
+    may have one gzip member or one for each record.  Only responses and revisits are pages.
     ``payload`` is the decoded payload, null for a revisit; ``payload_bytes`` and
     ``payload_digest`` (SHA-1, hex) are those of the full payload either way;
     ``refers_to`` is the page that a revisit points to.  Only pages in several
     segments are shuffled: their records are grouped by the first one's id, put
     in order and joined.  A missing segment or a wrong total length is an error.
     """
-    import zlib
-
     ship_library(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    schema = ("origin string, number int, total long, kind string, refers_to string, payload_digest string, block binary")
+    schema = "origin string, number int, total long, kind string, refers_to string, payload_digest string, url string, block binary"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in schema.split(", ")]
-        types = [pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
+        types = [pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.binary()]
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
@@ -155,10 +158,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for h, block in parse_records(zlib.decompress(content.as_py(), 31)):
+                for h, block in parse_records(gzip.decompress(content.as_py())):
+                    if h["warc-type"] not in _PAGES:
+                        continue
                     number, total = h.get("warc-segment-number"), h.get("warc-segment-total-length")
                     rows.append((h.get("warc-segment-origin-id", h["warc-record-id"]), number and int(number), total and int(total),
-                                 h["warc-type"], h.get("warc-refers-to"), h.get("warc-payload-digest", "").removeprefix("sha1:"), block))
+                                 h["warc-type"], h.get("warc-refers-to"), h.get("warc-payload-digest", "").removeprefix("sha1:"),
+                                 h.get("warc-target-uri", "").strip("<>"), block))
                     if len(rows) == 256:
                         yield batch_of(rows)
                         rows = []
@@ -166,30 +172,32 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield batch_of(rows)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-        types = [pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+        names = ["page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id", "url"]
+        types = [pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string()]
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 out = []
                 for r in part.to_pylist():
                     head, _, body = r["block"].partition(b"\r\n\r\n")
                     if r["kind"] == "revisit":
-                        size = int(re.search(rb"Content-Length: (\d+)", head)[1])
-                        out.append((_page(r["origin"]), None, size, r["payload_digest"], "revisit", _page(r["refers_to"])))
+                        size = re.search(rb"(?i)\nContent-Length: *(\d+)", head)
+                        found = (None, size and int(size[1]), r["payload_digest"], "revisit", _page(r["refers_to"]))
                     else:
-                        payload = dechunk(body) if b"Transfer-Encoding: chunked" in head else body
-                        out.append((_page(r["origin"]), payload, len(payload), hashlib.sha1(payload).hexdigest(), "response", None))
+                        payload = dechunk(body) if re.search(rb"(?i)\nTransfer-Encoding: *chunked", head) else body
+                        found = (payload, len(payload), hashlib.sha1(payload).hexdigest(), "response", None)
+                    out.append((_page(r["origin"]), *found, r["origin"], r["url"]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
     records = files.mapInArrow(parse, schema)
     segments = records.filter("number is not null").groupBy("origin").agg(
-        F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("total").alias("total"))
-    joined = segments.select("origin", F.size("parts").alias("count"), F.element_at("parts", -1)["number"].alias("last"), "total",
+        F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("total").alias("total"), F.max(F.when(F.col("number") == 1, F.col("url"))).alias("url"))
+    joined = segments.select("origin", "url", F.size("parts").alias("count"), F.element_at("parts", -1)["number"].alias("last"), "total",
                              F.aggregate("parts", F.lit(b""), lambda block, part: F.concat(block, part["block"])).alias("block"))
     whole = (joined.withColumn("block", F.when((F.col("count") == F.col("last")) & (F.octet_length("block") == F.col("total")), F.col("block"))
                                .otherwise(F.raise_error(F.concat(F.lit("segments are missing of "), "origin"))))
              .select("origin", F.lit("response").alias("kind"), F.lit(None).cast("string").alias("refers_to"),
-                     F.lit(None).cast("string").alias("payload_digest"), "block"))
+                     F.lit(None).cast("string").alias("payload_digest"), "url", "block"))
     single = records.filter("number is null").select(*whole.columns)
     return single.unionByName(whole).mapInArrow(
-        decode, "page_id long, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
+        decode, "page_id long, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long, "
+                "record_id string, url string")
