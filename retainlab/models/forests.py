@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,24 +30,33 @@ from retainlab.session import ship_library
 from retainlab.models.trees import (Forest, binned_table, fit_bins, grow_forest, leaf_histogram, poisson_weights,
                                     route, score_rows, uniforms)
 
-MAX_DURATIONS = 2000
+#: Durations that the survival trees tell apart.
+DURATION_STEPS = 200
 
 
 def _revcumsum(a: np.ndarray, axis: int) -> np.ndarray:
     return np.flip(np.cumsum(np.flip(a, axis=axis), axis=axis), axis=axis)
 
 
-def _duration_grid(train: DataFrame, duration: str) -> list[float]:
-    grid = [float(r[0]) for r in train.select(F.col(duration).cast("double")).distinct()
-            .orderBy(1).limit(MAX_DURATIONS + 1).collect()]
-    if len(grid) > MAX_DURATIONS:
-        raise ValueError("put durations on a grid of at most %d values first" % MAX_DURATIONS)
+def _duration_grid(train: DataFrame, duration: str, steps: int = DURATION_STEPS) -> list[float]:
+    """The distinct durations, or ``steps`` of their quantiles where there are more."""
+    day = F.col(duration).cast("double")
+    grid = [float(r[0]) for r in train.select(day).distinct().orderBy(1).limit(steps + 1).collect()]
+    if len(grid) > steps:
+        shares = [(i + 1) / steps for i in range(steps)]
+        found = train.agg(F.percentile_approx(day, shares, 100 * steps).alias("q"), F.max(day).alias("last")).first()
+        grid = sorted({*found["q"], found["last"]})
     return grid
 
 
-def _grid_index(grid: Sequence[float], duration: str) -> F.Column:
-    m = F.create_map(*[x for i, g in enumerate(grid) for x in (F.lit(float(g)), F.lit(i))])
-    return F.element_at(m, F.col(duration).cast("double"))
+def _on_grid(train: DataFrame, grid: Sequence[float], duration: str) -> DataFrame:
+    """Add ``gi``, the number of the first grid value that a duration does not exceed."""
+    if len(grid) < 2:
+        return train.withColumn("gi", F.lit(0))
+    after = np.nextafter(np.asarray(grid[:-1]), np.inf).tolist()
+    days = train.withColumn("_days", F.col(duration).cast("double"))
+    found = Bucketizer(splits=[-math.inf, *after, math.inf], inputCol="_days", outputCol="_step").transform(days)
+    return found.withColumn("gi", F.col("_step").cast("int")).drop("_days", "_step")
 
 
 def _step_index(grid: Sequence[float], days: Sequence[float]) -> np.ndarray:
@@ -98,12 +108,16 @@ class SurvivalForest:
 def fit_survival_forest(train: DataFrame, features: Sequence[str], n_trees: int = 50, depth: int = 4,
                         min_split: int = 20, min_leaf: int = 10, n_bins: int = 16, mtry: int | None = None,
                         seed: int = 42, duration: str = "duration", event: str = "event") -> SurvivalForest:
-    """Random survival forest with log-rank splits, grown level by level on the cluster."""
+    """Random survival forest with log-rank splits, grown level by level on the cluster.
+
+    Where there are more than ``DURATION_STEPS`` distinct durations, each counts
+    as the next of that many quantiles, in splits and in curves.
+    """
     features = list(features)
     edges = fit_bins(train, features, n_bins)
     grid = _duration_grid(train, duration)
     n_d = len(grid)
-    table = binned_table(train.withColumn("gi", _grid_index(grid, duration)), features, edges,
+    table = binned_table(_on_grid(train, grid, duration), features, edges,
                          ["gi", F.col(event).cast("boolean").alias("e")])
     mtry = mtry or max(1, int(math.sqrt(len(features))))
 
@@ -190,13 +204,14 @@ def fit_boosted_survival(train: DataFrame, features: Sequence[str], n_trees: int
 
     Each round's first pass also sums ``exp(f)`` and events per duration over
     all rows, which gives the Breslow baseline and hence every row's gradient
-    without a separate job.
+    without a separate job.  Many distinct durations are put on quantiles as in
+    the survival forest.
     """
     features = list(features)
     edges = fit_bins(train, features, n_bins)
     grid = _duration_grid(train, duration)
     n_d, p = len(grid), len(features)
-    table = binned_table(train.withColumn("gi", _grid_index(grid, duration)), features, edges,
+    table = binned_table(_on_grid(train, grid, duration), features, edges,
                          ["gi", F.col(event).cast("boolean").alias("e")])
     heap = 2 ** (depth + 1) - 1
     feat = -np.ones((n_trees, heap), dtype=np.int64)

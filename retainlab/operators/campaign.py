@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainlab.operators.ranking import exact_quantiles, global_rank, hash_uniform, rank_within, with_scalars
+from retainlab.operators.ranking import global_rank, hash_uniform, rank_within, with_quantiles, with_scalars
 from retainlab.operators.uplift_eval import average_treatment_effect
 
 RANDOM = "Random Targeting"
@@ -55,9 +55,8 @@ def campaign_candidates(ltv: DataFrame, uplift: DataFrame, risk: DataFrame | Non
     if risk is None:
         filled = base.withColumn("risk_score", F.lit(None).cast("double"))
     else:
-        med = exact_quantiles(base, ["risk_score"], [0.5], ["_median"]).drop("feature")
-        filled = base.join(F.broadcast(med), how="left").withColumn(  # one-row median
-            "risk_score", F.coalesce(F.col("risk_score"), F.col("_median"))).drop("_median")
+        filled = with_quantiles(base, "risk_score", [0.5], "_median").withColumn(
+            "risk_score", F.coalesce(F.col("risk_score"), F.col("_median")[0])).drop("_median")
     return filled.withColumn("risk_tier", F.coalesce(F.col("risk_tier"), F.lit("Unknown"))).select(*cols)
 
 
@@ -158,6 +157,35 @@ def budget_sensitivity(candidates: DataFrame, budgets: Sequence[float] = DEFAULT
     return out.orderBy("budget_usd", F.col("net_roi_usd").desc(), "strategy")
 
 
+def break_even_depth(candidates: DataFrame, costs: Sequence[float] = (1, 5, 15)) -> DataFrame:
+    """How deep to target at each cost per user: where net return peaks and where it is used up.
+
+    Targeting a user returns their positive uplift times their value.  Each
+    policy orders all candidates by one score, highest first, ties by
+    ``user_id``; a depth of 0 targets nobody and nets 0.
+    """
+    worth = F.greatest(F.coalesce("best_uplift", F.lit(0.0)), F.lit(0.0)) * F.coalesce("ltv_12m", F.lit(0.0))
+    scores = {"by_risk": F.col("risk_score"), "by_uplift": F.col("best_uplift"), "by_value": worth}
+    orders = None
+    for policy, score in scores.items():
+        rows = candidates.select("user_id", score.alias("score"), worth.alias("worth"))
+        ranked = global_rank(rows, [F.desc_nulls_last("score"), F.col("user_id")], "depth", {"returned": F.col("worth")})
+        rows = ranked.select(F.lit(policy).alias("policy"), "depth", "score", "returned")
+        orders = rows if orders is None else orders.unionByName(rows)
+    cost, net = F.explode(F.array(*[F.lit(float(c)) for c in costs])).alias("cost_usd"), F.col("returned") - F.col("cost_usd") * F.col("depth")
+    found = orders.select("*", cost).withColumn("net", net).groupBy("cost_usd", "policy").agg(
+        F.max(F.struct("net", (-F.col("depth")).alias("shallow"), "score")).alias("best"),
+        F.max(F.when(F.col("net") >= 0, F.col("depth"))).alias("even"))
+    totals = candidates.agg(F.count(F.lit(1)).alias("n_candidates"), F.coalesce(F.sum(worth), F.lit(0.0)).alias("total"))
+    every = totals.select("*", cost).withColumn("policy", F.explode(F.array(*map(F.lit, scores))))
+    pays = F.coalesce(F.col("best.net") > 0, F.lit(False))
+    return every.join(found, ["cost_usd", "policy"], "left").select(
+        "cost_usd", "policy", "n_candidates", F.when(pays, -F.col("best.shallow")).otherwise(0).alias("best_depth"),
+        F.when(pays, F.col("best.net")).otherwise(0.0).alias("best_net_usd"), F.when(pays, F.col("best.score")).alias("threshold_score"),
+        F.coalesce("even", F.lit(0)).cast("bigint").alias("break_even_depth"),
+        (F.col("total") - F.col("cost_usd") * F.col("n_candidates")).alias("full_net_usd"))
+
+
 def blanket_vs_targeted(experiment: DataFrame, candidates: DataFrame, flat_ltv: float = 120.0, cost: float = 15.0,
                         persuadable_above: float = 0.02) -> DataFrame:
     """Treat everyone at the average effect, or only Persuadables at their mean uplift."""

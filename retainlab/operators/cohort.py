@@ -186,3 +186,36 @@ def assign_experiment(current: DataFrame, day: str | dt.date = "2024-07-01", see
         ctype = (F.when(u < cum, name) if ctype is None else ctype.when(u < cum, name))
     ctype = ctype.otherwise(CAMPAIGN_TYPE_SHARES[-1][0])
     return drawn.select("user_id", arm.alias("treatment"), ctype.alias("campaign_type"))
+
+
+def cohort_retention(current: DataFrame, subscriptions: DataFrame, end: str | dt.date = OBSERVATION_END,
+                     days: int = 30) -> DataFrame:
+    """The share of subscribers and of their revenue that remains, per signup month and month since signup.
+
+    A user's month ``k`` is the ``days`` days from ``signup_date + k * days``
+    on, and counts if it ends by ``end``.  Revenue compares the users of a month
+    with what the same users were billed in their month 0.  Users are counted
+    per signup month, observed months and active months first, so only these
+    few counts are spread over the months.
+    """
+    months = lambda day: F.datediff(day, F.col("signup_date")) / days
+    users = current.select("user_id", "signup_date", F.trunc("signup_date", "month").alias("signup_month"),
+                           F.ceil(months(F.col("churn_date"))).alias("active"),
+                           (F.floor(months(as_date(end))) - 1).alias("last")).where(F.col("last") >= 0)
+    month = F.explode(F.sequence(F.lit(0), F.col("last"))).alias("month_number")
+    stays = F.col("active").isNull() | (F.col("active") > F.col("month_number"))
+    heads = (users.groupBy("signup_month", "last", "active").agg(F.count(F.lit(1)).alias("n")).select("*", month)
+             .groupBy("signup_month", "month_number")
+             .agg(F.sum("n").alias("n_observed"), F.coalesce(F.sum(F.when(stays, F.col("n"))), F.lit(0)).alias("n_active")))
+
+    bills = subscriptions.groupBy("user_id", "period_start").agg(F.max("monthly_price").alias("price"))
+    paid = (bills.join(users.select("user_id", "signup_date", "signup_month", "last"), "user_id")
+            .withColumn("k", F.floor(months(F.col("period_start")))).where("k between 0 and last")
+            .groupBy("signup_month", "last", "k").agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("usd")))
+    first = paid.where("k = 0").select("signup_month", month, F.lit(0.0).alias("usd"), F.col("usd").alias("first_usd"))
+    money = (paid.select("signup_month", F.col("k").alias("month_number"), "usd", F.lit(0.0).alias("first_usd")).unionByName(first)
+             .groupBy("signup_month", "month_number").agg(F.sum("usd").alias("billed_usd"), F.sum("first_usd").alias("first_usd")))
+    table = heads.join(money, ["signup_month", "month_number"], "left").fillna(0.0, ["billed_usd", "first_usd"])
+    return table.select("signup_month", F.col("month_number").cast("int").alias("month_number"), "n_observed", "n_active",
+                        (F.col("n_active") / F.col("n_observed")).alias("retention"), "billed_usd",
+                        F.try_divide("billed_usd", "first_usd").alias("revenue_retention"))

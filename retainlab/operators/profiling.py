@@ -10,10 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainlab.functions.columns import label, ratio
+from retainlab.models.common import materialise
 from retainlab.operators.ranking import exact_quantiles, with_scalars
 
 
@@ -30,6 +33,7 @@ def feature_summary(df: DataFrame, features: Sequence[str], places: int = 3) ->
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     feats = [c for c in features if types.get(c) != "boolean"]
+    df = materialise(df.select(*feats))
     long = _long(df, feats)
     stats = long.groupBy("feature").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
@@ -115,7 +119,7 @@ def density_by_label(labelled: DataFrame, feature: str, target: str = "churned_t
     no rows.
     """
     v = F.col(feature).cast("double")
-    base = labelled.select(F.col(target).alias("g"), v.alias("v")).where(F.col("v").isNotNull())
+    base = materialise(labelled.select(F.col(target).alias("g"), v.alias("v")).where(F.col("v").isNotNull()))
     rng = base.agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
     groups = base.groupBy("g").agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("v").alias("_sd"))
     groups = groups.where((F.col("_n") >= 2) & (F.col("_sd") > 0)).withColumn(
@@ -135,29 +139,19 @@ def density_by_label(labelled: DataFrame, feature: str, target: str = "churned_t
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns (NULL when either side is constant).
 
-    One aggregate computes all sums and cross-products; the matrix is
-    formed from those moments, so the cost is one pass over the rows.
+    Rows with a NULL in one of the columns are left out.  The columns are saved
+    as one vector, whose products are summed on the executors.
     """
     cols = list(columns)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in cols:
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"), F.var_pop(F.col(c).cast("double")).alias(f"v_{c}")]
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c_{a}__{b}"))
-    agg = df.agg(*aggs)
-    entries = []
-    for a in cols:
-        for b in cols:
-            va, vb = F.col(f"v_{a}"), F.col(f"v_{b}")
-            if a == b:
-                r = F.when(va > 0, F.lit(1.0))
-            else:
-                cab = F.col(f"c_{a}__{b}") if f"c_{a}__{b}" in agg.columns else F.col(f"c_{b}__{a}")
-                r = F.when((va > 0) & (vb > 0), cab / F.sqrt(va * vb))
-            entries.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),
-                                    F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("pearson_r")))
-    return agg.select(F.inline(F.array(*entries)))
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
+    vectors = materialise(rows.select(array_to_vector(F.array(*cols)).alias("v")))
+    spread = vectors.select(Summarizer.metrics("count", "variance").summary(F.col("v")).alias("s")).select("s.*").first()
+    entries = [(a, b, None) for a in cols for b in cols]
+    if spread["count"] > 1:
+        r, varies = Correlation.corr(vectors, "v").first()[0].toArray(), spread["variance"].toArray() > 0
+        entries = [(a, b, float(min(max(r[i, j], -1.0), 1.0)) if varies[i] and varies[j] else None)
+                   for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(entries, "var_a string, var_b string, pearson_r double")
 
 
 def dataset_overview(frames: Mapping[str, DataFrame], current: DataFrame, activity: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainlab.session import checkpoint_dir
+from retainlab.models.common import materialise
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -38,11 +38,6 @@ def hash_uniform(seed: int, *cols: str | Column, salt: str = "") -> Column:
     return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 running: Mapping[str, Column] | None = None) -> DataFrame:
     """Add a 1-based unique rank in ``order`` and optional running totals.
@@ -54,7 +49,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     running = dict(running or {})
     tagged = df.select("*", *[c.alias(f"_run_{k}") for k, c in running.items()])
     tagged = tagged.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = _materialise(tagged)
+    tagged = materialise(tagged)
     pid = F.shiftright(F.col("_mid"), 33)
     idx = F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     tagged = tagged.withColumns({"_pid": pid, "_idx": idx})
@@ -102,7 +97,7 @@ def exact_quantiles(df: DataFrame, value_cols: Sequence[str], probs: Sequence[fl
     # Row id makes the sort key unique among equal values of one feature.
     stacked = stacked.withColumn("_rid", F.monotonically_increasing_id())
     ranked = rank_within(stacked, "feature", [F.col("value"), F.col("_rid")], "r")
-    counts = stacked.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
+    counts = ranked.groupBy("feature").agg(F.max("r").alias("n"))
     targets = []
     for name, p in zip(names, probs):
         h = (F.col("n") - 1) * F.lit(float(p))
@@ -159,12 +154,23 @@ def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(scalars))
 
 
-def quantile_edges(df: DataFrame, score: str, n_bins: int = 10) -> DataFrame:
-    """One row holding the distinct interpolated quantile edges of ``score`` as an array."""
-    probs = [i / n_bins for i in range(n_bins + 1)]
-    names = [f"e{i}" for i in range(n_bins + 1)]
-    q = exact_quantiles(df, [score], probs, names)
-    return q.select(F.array_distinct(F.array(*[F.col(n) for n in names])).alias("_edges"))
+def with_quantiles(df: DataFrame, value: str, probs: Sequence[float], name: str) -> DataFrame:
+    """Every row with the interpolated quantiles of ``value`` over all rows, as the array ``name``.
+
+    The rows are computed once: they are saved in the order of ``value``, and
+    the few order statistics are read from there.  NULL values don't count; the
+    quantiles are NULL if there is no other.
+    """
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = global_rank(tagged, [F.col(value).asc_nulls_last(), F.col("_tie")], "_r").drop("_tie")
+    depth = F.transform(F.array(*[F.lit(float(p)) for p in probs]), lambda p: p * (F.col("_n") - 1))
+    below, above = lambda h: F.floor(h) + 1, lambda h: F.ceil(h) + 1
+    wanted = F.flatten(F.transform(depth, lambda h: F.array(below(h), above(h))))
+    picked = (with_scalars(ranked, ranked.agg(F.count(value).alias("_n"))).where(F.array_contains(wanted, F.col("_r")))
+              .agg(F.first("_n").alias("_n"), F.map_from_entries(F.collect_list(F.struct("_r", F.col(value).cast("double")))).alias("_at")))
+    at = lambda r: F.element_at("_at", r)
+    quantiles = F.transform(depth, lambda h: at(below(h)) + (h - F.floor(h)) * (at(above(h)) - at(below(h))))
+    return with_scalars(ranked, picked.select(quantiles.alias(name))).drop("_r")
 
 
 def _inner_edges_below(value: Column, edges: Column) -> Column:
@@ -178,9 +184,8 @@ def quantile_bins(df: DataFrame, score: str, n_bins: int = 10, bin_col: str = "b
     The lowest bin includes the minimum; repeated edges are dropped, and a
     constant score gives the single bin 0.
     """
-    edges = quantile_edges(df, score, n_bins)
-    out = with_scalars(df, edges)
-    return out.select(*df.columns, _inner_edges_below(F.col(score), F.col("_edges")).alias(bin_col))
+    out = with_quantiles(df, score, [i / n_bins for i in range(n_bins + 1)], "_edges")
+    return out.select(*df.columns, _inner_edges_below(F.col(score), F.array_distinct("_edges")).alias(bin_col))
 
 
 def equal_width_bins(df: DataFrame, score: str, n_bins: int = 10, bin_col: str = "bin") -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainlab.operators.ranking import exact_quantiles, with_scalars
+from retainlab.operators.ranking import exact_quantiles, quantile_bins, with_quantiles, with_scalars
 from retainlab.session import checkpoint_dir, ship_library
 
 RISK_TIERS = ["Low", "Moderate", "Elevated", "High", "Critical"]
@@ -106,8 +106,12 @@ def tier_of(risk: F.Column) -> F.Column:
 def risk_tiers(scored: DataFrame, risk: str = "risk_score", tier_col: str = "risk_tier",
                edges: DataFrame | None = None) -> DataFrame:
     """Add the risk tier by percentile edges of the scored rows; equal scores share a tier."""
-    edges = edges if edges is not None else tier_edges(scored, risk)
-    return with_scalars(scored, edges).select(*scored.columns, tier_of(F.col(risk)).alias(tier_col))
+    if edges is None:
+        found = with_quantiles(scored, risk, [0.2, 0.4, 0.6, 0.8], "_edges")
+        rows = found.withColumns({f"p{20 * (i + 1)}": F.col("_edges")[i] for i in range(4)})
+    else:
+        rows = with_scalars(scored, edges)
+    return rows.select(*scored.columns, tier_of(F.col(risk)).alias(tier_col))
 
 
 def approx_tier_edges(scored: DataFrame, risk: str = "risk_score", accuracy: int = 10000) -> DataFrame:
@@ -128,6 +132,17 @@ def churn_by_risk_tier(rows: DataFrame, tier: str = "risk_tier", event: str = "e
                                   F.avg(F.col(event).cast("double")).alias("event_rate"))
 
 
+def calibration(scored: DataFrame, days: int = 30, n_bins: int = 10) -> DataFrame:
+    """Predicted against observed churn per quantile bin of survival, those most likely to churn first.
+
+    ``scored`` has ``survival_<days>d``, ``duration`` and ``event``.
+    """
+    survival = f"survival_{days}d"
+    churned = (F.col("event").cast("boolean") & (F.col("duration") <= days)).cast("double")
+    return quantile_bins(scored, survival, n_bins, "decile").groupBy("decile").agg(
+        F.count(F.lit(1)).alias("n_users"), (1 - F.avg(survival)).alias("predicted_churn"), F.avg(churned).alias("observed_churn"))
+
+
 def curves_by_outcome(scored: DataFrame, curve: str = "curve", days: Sequence[int] = CURVE_DAYS,
                       event: str = "actual_event") -> DataFrame:
     """Mean and population deviation of predicted survival per day and actual outcome.

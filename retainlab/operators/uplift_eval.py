@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainlab.functions.columns import ratio
+from retainlab.models.common import feature_array
 from retainlab.operators.ranking import global_rank, quantile_bins, with_scalars
 
 QUADRANTS = ["Persuadable", "Sure Thing", "Sleeping Dog", "Lost Cause"]
@@ -135,6 +138,28 @@ def churn_by_quadrant_arm(rows: DataFrame, quadrant: str = "quadrant", treatment
     )
 
 
+def arm_balance(rows: DataFrame, features: Sequence[str], limit: float = 0.1, treatment: str = "treatment") -> DataFrame:
+    """Whether treated and control users were alike, one row per feature.
+
+    ``std_difference`` is the difference of the arms' means in units of their
+    pooled deviation, NULL if an arm has fewer than two users or the feature is
+    constant in both.  NULL features count as 0.
+    """
+    parts = F.struct("s.count", vector_to_array("s.mean").alias("mean"), vector_to_array("s.variance").alias("variance"))
+    arms = (rows.select(treatment, array_to_vector(feature_array(features)).alias("v")).groupBy(treatment)
+            .agg(Summarizer.metrics("count", "mean", "variance").summary(F.col("v")).alias("s")))
+    both = arms.agg(F.max(F.when(F.col(treatment) == 1, parts)).alias("t"), F.max(F.when(F.col(treatment) == 0, parts)).alias("c"))
+    listed = both.select("t", "c", F.posexplode(F.array(*map(F.lit, features))).alias("i", "feature"))
+    of = lambda arm, part: F.col(f"{arm}.{part}")[F.col("i")]
+    table = listed.select(
+        "feature", F.coalesce("t.count", F.lit(0)).cast("bigint").alias("n_treated"), F.coalesce("c.count", F.lit(0)).cast("bigint").alias("n_control"),
+        of("t", "mean").alias("mean_treated"), of("c", "mean").alias("mean_control"),
+        F.sqrt((of("t", "variance") + of("c", "variance")) / 2).alias("deviation"))
+    apart = F.when((F.col("n_treated") > 1) & (F.col("n_control") > 1),
+                   F.try_divide(F.col("mean_treated") - F.col("mean_control"), F.col("deviation")))
+    return table.withColumn("std_difference", apart).withColumn("is_balanced", F.abs("std_difference") <= limit).drop("deviation")
+
+
 def average_treatment_effect(rows: DataFrame, treatment: str = "treatment", outcome: str = "outcome") -> DataFrame:
     """Arm sizes, churn rates (0 for an empty arm) and control minus treated rate."""
     t, y = F.col(treatment), F.col(outcome).cast("double")

@@ -180,10 +180,16 @@ def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "quality_report", data_dir)
     write_parquet(Q.quality_report(spark, _raw(spark, data_dir), _raw_schemas_only(spark, data_dir)), path)
     report = spark.read.parquet(path)
-    write_parquet(Q.quality_summary(report), output_dir(spark, "quality_summary", data_dir))
+    write_parquet(Q.quality_totals(report), output_dir(spark, "quality_totals", data_dir))
     return report
 
 
+def data_quality_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks passed and failed per raw table and overall, to decide whether features may be built."""
+    data_quality_report_job(spark, data_dir)
+    return spark.read.parquet(output_dir(spark, "quality_totals", data_dir))
+
+
 # ---------------------------------------------------------------- ingest and current-state tables
 
 def raw_ingest_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,6 +344,11 @@ def survival_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.stratified_split(st, "stratum", 0.2, seed=42).select("user_id", "stratum", "is_test")
 
 
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remaining subscribers and revenue per signup month and month since signup."""
+    return C.cohort_retention(_current(spark, data_dir), read_table(spark, data_dir, "subscriptions"))
+
+
 def assign_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the experiment cohort active on 2024-07-01 and assign arms and campaign types."""
     return C.assign_experiment(_current(spark, data_dir), "2024-07-01", seed=42)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from retainlab.operators import cohort as C
 from retainlab.operators import features as FE
 from retainlab.operators.current import current_users
 from retainlab.operators.ranking import stratified_split
-from retainlab.operators.survival_eval import CURVE_DAYS, concordance_index, curves_by_outcome, risk_tiers
+from retainlab.operators.survival_eval import CURVE_DAYS, calibration, concordance_index, curves_by_outcome, risk_tiers
 from retainlab.session import output_dir
 from retainlab.sources.sinks import write_parquet
 from retainlab.sources.tables import read_table
@@ -169,6 +170,25 @@ def survival_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("curve")
 
 
+def stored_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written scores of the chosen survival model; where there are none yet, the models are fitted first."""
+    path = output_dir(spark, "survival_curves", data_dir)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    survival_scoring_job(spark, data_dir)
+    return spark.read.parquet(path)
+
+
+def survival_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed churn by decile of 30-day survival, on users that no model has learned from."""
+    scored = stored_curves(spark, data_dir).select(
+        "user_id", "survival_30d", F.col("actual_event").alias("event"), F.col("actual_time").alias("duration"))
+    return calibration(stratified_split(scored, "event", 0.2).where("is_test"))
+
+
 def curves_by_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and deviation of predicted survival at fixed days by actual outcome."""
     data = survival_dataset(spark, data_dir)

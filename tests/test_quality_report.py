@@ -8,9 +8,17 @@ from retainlab.session import output_dir
 def test_report_and_totals(spark, sf0001):
     report = data_quality_report_job(spark, sf0001).collect()
     assert len(report) == len({(r.table_name, r.check) for r in report}) == 49
-    totals = {r.table_name: r for r in spark.read.parquet(output_dir(spark, "quality_summary", sf0001)).collect()}
-    assert (totals[None].total, totals[None].passed) == (49, sum(r.passed for r in report))
-    assert totals["users"].total == sum(r.table_name == "users" for r in report)
+    totals = {r.table_name: r for r in spark.read.parquet(output_dir(spark, "quality_totals", sf0001)).collect()}
+    sizes = {"users": 18, "daily_activity": 12, "subscriptions": 8, "campaigns": 4, "support_tickets": 4, "ground_truth": 3, "overall": 49}
+    assert {t: r.n_checks for t, r in totals.items()} == sizes
+    assert totals["overall"].n_passed == sum(r.passed for r in report)
+    assert all(r.n_failed == r.n_checks - r.n_passed and r.all_passed == (r.n_failed == 0) for r in totals.values())
+
+
+def test_small_rates_are_plain_text(spark):
+    days = spark.range(100_000).selectExpr("greatest(id, 5) as user_id", "date'2024-01-01' as activity_date")
+    assert [r.observed for r in Q.check_duplicate_rate(days).collect()] == ["0.00005"]
+    assert [r.observed for r in Q.check_duplicate_rate(days.limit(0)).collect()] == ["0.0"]
 
 
 def test_missing_column_fails(spark):
