@@ -7,6 +7,7 @@ output to ids, counts and digests that are easy to compare.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,13 @@ def tokenizer(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret of the pseudonyms; a deployment sets ``spark.retainlab.pseudonym.key``."""
-    return spark.conf.get(_KEY, "trial key")
+    """The secret of the pseudonyms, ``spark.retainlab.pseudonym.key``.
+
+    Without that setting the session draws a key of its own, so pseudonyms of different sessions don't agree.
+    """
+    if spark.conf.get(_KEY, None) is None:
+        spark.conf.set(_KEY, secrets.token_hex(32))
+    return spark.conf.get(_KEY)
 
 
 def host_judgement(spark: SparkSession, data_dir: str) -> DataFrame:

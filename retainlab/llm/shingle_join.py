@@ -33,6 +33,8 @@ _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Shingles that one verifying task holds, and keys that a task remembers while it reads documents.
 _TASK_SHINGLES = 2_000_000
 _TASK_KEYS = 1_000_000
+#: Sets of a large group that all its blocks have in common.
+_COMMON_SETS = 8
 
 
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -237,6 +239,44 @@ def _verified(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(run, "a binary, b binary")
 
 
+def _group_links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges (a, b) that join all linked sets of each candidate group.
+
+    A group too large for one task is dealt into blocks, and a few of its sets
+    come to every block.  What links with them, directly or over others, is one
+    component after that.  Only the sets outside the group's largest component
+    then meet all blocks, so the work on many near copies grows with their number.
+    """
+
+    def met(placed: DataFrame) -> DataFrame:
+        place = ["candidates", "x", "y"]
+        rows = texts.select("node", "text").join(placed.distinct(), "node").select(*place, "node", "text")
+        return written(_verified(rows.repartition(*place).sortWithinPartitions(*place), size, percent), "set-links")
+
+    parts = lambda total: F.ceil(F.col(total) / _TASK_SHINGLES).cast("int")
+    dealt = lambda into, seed: F.pmod(F.xxhash64(F.lit(seed), "node"), F.col(into)).cast("int")
+    all_of = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    picks = [F.min(F.struct(F.xxhash64(F.lit(i), "node"), "node"))["node"] for i in range(_COMMON_SETS)]
+    groups = written(members.groupBy("candidates").agg(F.sum("n").alias("total"), F.count("*").alias("members"), F.array(*picks).alias("common"))
+                     .filter("members > 1").select("candidates", parts("total").alias("blocks"), "common"), "set-groups")
+    placed = members.join(groups, "candidates").select("candidates", "node", "n", "blocks", dealt("blocks", 100).alias("x"))
+    large = groups.filter("blocks > 1")
+    common = large.select("candidates", "blocks", F.explode("common").alias("node")).select("candidates", all_of("blocks").alias("x"), "node")
+    links = met(placed.select("candidates", "x", "node").unionByName(common).withColumn("y", F.lit(0)))
+    if large.isEmpty():
+        return links
+
+    found = written(placed.filter("blocks > 1").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")),
+                    "large-groups")
+    largest = (found.groupBy("candidates", "component").count().groupBy("candidates")
+               .agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
+    loose = found.join(largest, "candidates").filter("component <> largest")
+    shares = loose.groupBy("candidates").agg(F.sum("n").alias("total")).select("candidates", parts("total").alias("shares"))
+    everyone = found.join(shares, "candidates").select("candidates", "x", all_of("shares").alias("y"), "node")
+    others = loose.join(shares, "candidates").select("candidates", all_of("blocks").alias("x"), dealt("shares", 101).alias("y"), "node")
+    return links.unionByName(met(everyone.unionByName(others)))
+
+
 def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90, families: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -246,8 +286,7 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90, fa
     included.  A document without a word (null text too) links with nothing.  Rows that
     share a ``doc_id`` are separate documents; a null ``doc_id`` is never the smallest.
 
-    Equal sets are one node from the start.  A group too large for one task is
-    dealt into blocks, and every two blocks meet in a task.
+    Equal sets are one node from the start.
     """
     ship_library(documents.sparkSession)
     whole = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.lit(0).cast("long").alias("candidates"), "text")
@@ -264,16 +303,7 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90, fa
     for family in range(1, families):
         groups = _chained(written(_prefix_rows(texts.drop("candidates").join(groups, "mark"), size, percent, family), "shingle-prefixes"))
     members = texts.select("node", "mark", "n").distinct().join(groups, "mark")
-    sizes = (members.groupBy("candidates").agg(F.sum("n").alias("total"), F.count("*").alias("members")).filter("members > 1")
-             .select("candidates", F.ceil(F.col("total") / _TASK_SHINGLES).cast("int").alias("blocks")))
-    block, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
-    placed = members.join(sizes, "candidates").select("candidates", "node", "blocks", block.alias("block")).withColumn(
-        "other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-            F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block")))))
-    placed = placed.select("candidates", F.least("block", other).alias("x"), F.greatest("block", other).alias("y"), "node")
-    texts = (texts.select("node", "text").join(placed, "node").select("candidates", "x", "y", "node", "text")
-             .repartition("candidates", "x", "y").sortWithinPartitions("candidates", "x", "y"))
-    reached = components(_verified(texts, size, percent))
+    reached = components(_group_links(texts, written(members, "set-members"), size, percent))
     smallest = nodes.join(reached, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     # Written, so that the last join can split a set that very many documents share.
     named = written(nodes.join(reached.join(smallest, "component"), "node", "left").select(
