@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainlab.operators.ranking import exact_quantiles, quantile_bins, with_quantiles, with_scalars
@@ -143,6 +143,22 @@ def calibration(scored: DataFrame, days: int = 30, n_bins: int = 10) -> DataFram
         F.count(F.lit(1)).alias("n_users"), (1 - F.avg(survival)).alias("predicted_churn"), F.avg(churned).alias("observed_churn"))
 
 
+def brier_scores(scored: DataFrame, baseline: str, days: Sequence[int] = (7, 14, 30, 45, 60)) -> DataFrame:
+    """How far each model's survival probabilities are from what happened: 0 is perfect, 0.25 is a coin toss.
+
+    ``scored`` has ``model``, ``duration`` and ``survival_<d>d``, and no user censored before the last day.
+    ``integrated_brier`` is the mean height of straight lines that join the days' scores; ``skill`` is the
+    share by which it is lower than that of the model named ``baseline``, NULL if that is 0 or missing.
+    """
+    miss = lambda d: F.col(f"survival_{d}d") - (F.col("duration") > d).cast("double")
+    table = scored.groupBy("model").agg(F.count("*").alias("n_test"), *[F.avg(miss(d) * miss(d)).alias(f"brier_{d}d") for d in days])
+    area = sum((b - a) * (F.col(f"brier_{a}d") + F.col(f"brier_{b}d")) / 2 for a, b in zip(days, days[1:]))
+    table = table.withColumn("integrated_brier", area / (days[-1] - days[0]))
+    models = Window.partitionBy()  # one row per model
+    reference = F.max(F.when(F.col("model") == baseline, F.col("integrated_brier"))).over(models)
+    return table.withColumn("skill", 1 - F.try_divide("integrated_brier", reference))
+
+
 def curves_by_outcome(scored: DataFrame, curve: str = "curve", days: Sequence[int] = CURVE_DAYS,
                       event: str = "actual_event") -> DataFrame:
     """Mean and population deviation of predicted survival per day and actual outcome.

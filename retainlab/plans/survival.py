@@ -16,8 +16,8 @@ from retainlab.models.uplift import in_parallel
 from retainlab.operators import cohort as C
 from retainlab.operators import features as FE
 from retainlab.operators.current import current_users
-from retainlab.operators.ranking import stratified_split
-from retainlab.operators.survival_eval import CURVE_DAYS, calibration, concordance_index, curves_by_outcome, risk_tiers
+from retainlab.operators.ranking import stratified_split, with_scalars
+from retainlab.operators.survival_eval import CURVE_DAYS, brier_scores, calibration, concordance_index, curves_by_outcome, risk_tiers
 from retainlab.session import output_dir
 from retainlab.sources.sinks import write_parquet
 from retainlab.sources.tables import read_table
@@ -112,7 +112,7 @@ def train_survival_models(spark: SparkSession, data: DataFrame) -> dict[str, dic
             scored = model.transform(data.select(*keep, *feats), SURVIVAL_DAYS)
         else:
             scored = model.transform(data, SURVIVAL_DAYS, keep=keep)
-        out[name] = {"model": model, "seconds": secs, "params": params, "c_index": _held_out_c(scored)}
+        out[name] = {"model": model, "seconds": secs, "params": params, "c_index": _held_out_c(scored), "scored": scored}
     return out
 
 
@@ -189,6 +189,20 @@ def survival_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration(stratified_split(scored, "event", 0.2).where("is_test"))
 
 
+def survival_brier_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each survival model's probabilities are from what happened to held-out users.
+
+    The model ``no_features`` gives every user the share of training users still subscribed on the day.
+    """
+    data = survival_dataset(spark, data_dir)
+    share = [F.avg((F.col("duration") > d).cast("double")).alias(f"survival_{d}d") for d in SURVIVAL_DAYS]
+    scored = with_scalars(data.where("is_test").select("duration"), data.where(~F.col("is_test")).agg(*share)).withColumn("model", F.lit("no_features"))
+    for name, result in train_survival_models(spark, data).items():
+        scored = scored.unionByName(result["scored"].where("is_test").select(
+            F.lit(name).alias("model"), "duration", *[f"survival_{d}d" for d in SURVIVAL_DAYS]))
+    return brier_scores(scored, "no_features", SURVIVAL_DAYS)
+
+
 def curves_by_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and deviation of predicted survival at fixed days by actual outcome."""
     data = survival_dataset(spark, data_dir)
