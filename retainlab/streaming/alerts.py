@@ -16,14 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from retainlab.functions.columns import label
 from retainlab.operators.ranking import rank_within
 from retainlab.sources.schemas import SUPPORT_TICKETS
+from retainlab.sources.tables import stream_table
 
 
 def read_tickets(spark: SparkSession, landing_dir: str, file_glob: str = "support_tickets*.parquet",
                  files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SUPPORT_TICKETS).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return stream_table(spark, SUPPORT_TICKETS, landing_dir, file_glob, files_per_batch)
 
 
 def cancel_requests(tickets: DataFrame, current_users: DataFrame) -> DataFrame:
