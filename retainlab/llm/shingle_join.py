@@ -109,55 +109,75 @@ def prefixes(shingles: np.ndarray, percent: int, family: int, group: int = 0) ->
     return mixed(found, group) if group else found
 
 
+def _document_sets(texts: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``node`` and ``mark`` of every document.
+
+    ``node`` is the signature of its set, ``mark`` the first half of that, enough to find candidates.
+    """
+    names = ["doc_id", "text_hash", "n_shingles", "node", "mark"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(text.as_py(), size) for text in batch.column(2)]
+            nodes = [signature(shingles) for shingles in found]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array(map(len, found), pa.int64()), pa.array(nodes, pa.binary()),
+                pa.array(map(_mark, nodes), pa.int64())], names=names)
+
+    return texts.select("doc_id", "text_hash", "text").mapInArrow(
+        run, "doc_id long, text_hash long, n_shingles long, node binary, mark long")
+
+
+def _mark(node: bytes) -> int:
+    return int.from_bytes(node[:8], "little", signed=True)
+
+
 def _prefix_rows(texts: DataFrame, size: int, percent: int, family: int) -> DataFrame:
-    """Rows of three kinds from one pass over ``doc_id``, ``text_hash``, ``candidates`` and ``text``.
+    """Rows of ``key`` and ``mark`` from ``candidates`` and ``text``; sets that share a key are chained.
 
-    For each document ``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (its
-    set's signature) and ``mark`` (the signature's first half, enough to find
-    candidates); for each set and new prefix ``key`` and ``mark``; for a prefix
-    that the task has seen before ``mark`` and the set seen first as ``leader``.
-    So a prefix that very many documents share leaves one row per task for the shuffle.
+    A key is a prefix of the set.  For prefixes that the task has seen before, the
+    set and those seen first meet under the set's own mark instead, so a prefix
+    that very many documents share leaves one row per task for the shuffle.
     """
-    names = ["key", "mark", "leader", "doc_id", "text_hash", "n_shingles", "node"]
-    types = [pa.int64()] * 6 + [pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, int] = {}
         done: set[tuple] = set()
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                rows: list[tuple] = []
-                for doc_id, text_hash, group, text in zip(*(c.to_pylist() for c in part.columns[:3]), part.column(3)):
+                keys: list[int] = []
+                marks: list[int] = []
+                for group, text in zip(part.column(0).to_pylist(), part.column(1)):
                     shingles = shingle_set(text.as_py(), size)
                     node = signature(shingles)
-                    mark = int.from_bytes(node[:8], "little", signed=True)
-                    rows.append((None, mark, None, doc_id, text_hash, len(shingles), node))
                     if not node or (group, node) in done:
                         continue
                     done.add((group, node))
+                    mark, before = _mark(node), len(keys)
                     leaders = set()
                     for key in prefixes(shingles, percent, family, group).view(np.int64).tolist():
                         leader = known.setdefault(key, mark)
                         if leader == mark:
-                            rows.append((key, mark, None, None, None, None, None))
+                            keys.append(key)
                         else:
                             leaders.add(leader)
-                    rows.extend((None, mark, leader, None, None, None, None) for leader in leaders)
+                    marks.extend([mark] * (len(keys) - before))
+                    if leaders:
+                        keys.extend([mark] * (len(leaders) + 1))
+                        marks.extend([mark, *leaders])
                 if len(known) > _TASK_KEYS:
                     known.clear()
                     done.clear()
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(marks, pa.int64())], names=["key", "mark"])
 
-    return texts.select("doc_id", "text_hash", "candidates", "text").mapInArrow(
-        run, "key long, mark long, leader long, doc_id long, text_hash long, n_shingles long, node binary")
+    return texts.select("candidates", "text").mapInArrow(run, "key long, mark long")
 
 
 def _chained(rows: DataFrame) -> DataFrame:
-    """``mark`` and ``candidates``, for sets that equal prefixes chain to another one."""
-    shared = (rows.filter("key is not null").groupBy("key").agg(F.collect_set("mark").alias("marks"))
-              .filter(F.size("marks") > 1).select(F.array_min("marks").alias("a"), F.explode("marks").alias("b")))
-    met = rows.filter("leader is not null").select(F.col("leader").alias("a"), F.col("mark").alias("b"))
-    return components(shared.unionByName(met)).select(F.col("node").alias("mark"), F.col("component").alias("candidates"))
+    """``mark`` and ``candidates``, for sets that equal keys chain to another one."""
+    shared = rows.groupBy("key").agg(F.collect_set("mark").alias("marks")).filter(F.size("marks") > 1)
+    edges = shared.select(F.array_min("marks").alias("a"), F.explode("marks").alias("b"))
+    return components(edges).select(F.col("node").alias("mark"), F.col("component").alias("candidates"))
 
 
 def linked(a: int, others: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
@@ -286,22 +306,23 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90, fa
     included.  A document without a word (null text too) links with nothing.  Rows that
     share a ``doc_id`` are separate documents; a null ``doc_id`` is never the smallest.
 
-    Equal sets are one node from the start.
+    Equal sets are one node from the start.  Prefixes take several times the room
+    of the sets' signatures, so they go straight into the shuffle that compares
+    them and are never stored; for that the texts are read once more.
     """
     ship_library(documents.sparkSession)
     whole = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.lit(0).cast("long").alias("candidates"), "text")
-    prepared = written(_prefix_rows(whole, size, percent, 0), "shingle-prefixes")
-    sets = prepared.filter("n_shingles is not null").select("doc_id", "text_hash", "n_shingles", "node", "mark")
+    sets = written(_document_sets(whole, size), "document-sets")
     nodes = sets.filter("n_shingles > 0").groupBy("node", "mark").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.min(F.struct("doc_id", "text_hash")).alias("holder"))
-    chosen = nodes.join(_chained(prepared), "mark").select(
+    chosen = nodes.join(_chained(_prefix_rows(whole, size, percent, 0)), "mark").select(
         "node", "mark", "n", "candidates", F.col("holder.doc_id").alias("id"), F.col("holder.text_hash").alias("hash"))
     # The texts of sets with a possible partner, one for each set, are all that the later steps read.
     same_row = whole["doc_id"].eqNullSafe(chosen["id"]) & (whole["text_hash"] == chosen["hash"])
     texts = written(whole.drop("candidates").join(chosen, same_row).drop("id", "hash"), "candidate-texts")
     groups = texts.select("mark", "candidates").distinct()
     for family in range(1, families):
-        groups = _chained(written(_prefix_rows(texts.drop("candidates").join(groups, "mark"), size, percent, family), "shingle-prefixes"))
+        groups = _chained(_prefix_rows(texts.drop("candidates").join(groups, "mark"), size, percent, family))
     members = texts.select("node", "mark", "n").distinct().join(groups, "mark")
     reached = components(_group_links(texts, written(members, "set-members"), size, percent))
     smallest = nodes.join(reached, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
