@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from retainlab.models.trees import histogram_pass
+from retainlab.models.trees import binned_table, histogram_pass, with_values
 
 
 def test_tasks_take_few_rows_at_a_time_and_count_them_all(spark):
@@ -15,3 +15,11 @@ def test_tasks_take_few_rows_at_a_time_and_count_them_all(spark):
 
     found = histogram_pass(rows, cells, 4, 2, together=7)
     assert found.tolist() == [[334, sum(range(0, 1000, 3))], [333, sum(range(1, 1000, 3))], [333, sum(range(2, 1000, 3))], [0, 0]]
+
+
+def test_blocks_keep_bins_and_changed_values(spark):
+    rows = spark.range(100).select(F.col("id").alias("user_id"), F.when(F.col("id") % 2 == 1, F.col("id")).alias("x"), F.lit(0.0).alias("score"))
+    table = binned_table(rows, ["x"], [[0.0, 49.0]], ["score"])
+    scored = with_values(table, "score", lambda pdf, bins: pdf["user_id"].to_numpy() * 1.0)
+    found = histogram_pass(scored, lambda pdf, bins: iter([(bins[:, 0], [np.ones(len(pdf)), pdf["score"].to_numpy()])]), 3, 2, together=7)
+    assert found.tolist() == [[50, sum(range(0, 100, 2))], [25, sum(range(1, 50, 2))], [25, sum(range(51, 100, 2))]]

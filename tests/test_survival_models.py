@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from retainlab.models import forests
 from retainlab.models.forests import fit_boosted_survival, fit_survival_forest
 from retainlab.operators.survival_eval import calibration, concordance_index
 
@@ -31,3 +32,12 @@ def test_trees_rank_held_out_users(spark, users, fit):
     assert sum(r.n_users for r in bins) == 1000
     assert all(a.predicted_churn > b.predicted_churn for a, b in zip(bins, bins[1:]))
     assert max(abs(r.predicted_churn - r.observed_churn) for r in bins) < 0.25
+
+
+def test_stored_scores_change_no_tree(users, monkeypatch):
+    fit = lambda: fit_boosted_survival(users, ["x", "noise"], n_trees=5, depth=2)
+    whole = fit()
+    monkeypatch.setattr(forests, "_ROUNDS_TOGETHER", 2)
+    stored = fit()
+    assert (stored.forest.feat == whole.forest.feat).all() and (stored.forest.thr == whole.forest.thr).all()
+    assert np.allclose(stored.forest.leaf["value"], whole.forest.leaf["value"]) and np.allclose(stored.baseline, whole.baseline)
