@@ -2,8 +2,9 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from retainlab.models.cox import efron_terms
+from retainlab.models.cox import _partition_sums, efron_terms
 from retainlab.operators.survival_eval import concordance_index
 
 
@@ -52,3 +53,9 @@ def test_efron_terms_with_ties():
     assert np.allclose(gradient, [(log_likelihood(beta + h) - log_likelihood(beta - h)) / 2e-5 for h in step], atol=1e-5)
     slopes = [(efron_terms(sums(beta + h), beta + h)[1] - efron_terms(sums(beta - h), beta - h)[1]) / 2e-5 for h in step]
     assert np.allclose(hessian, slopes, atol=1e-4)
+
+
+def test_cox_sums_leave_a_partition_once():
+    batch = pa.RecordBatch.from_pydict({"d": [1.0, 2.0, 2.0], "e": [True, False, True], "x": [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]]})
+    once, twice = (pa.Table.from_batches(_partition_sums(iter([batch] * n), np.zeros(2))).to_pandas() for n in (1, 2))
+    assert twice[["d", "slot"]].equals(once[["d", "slot"]]) and np.allclose(twice["v"], 2 * once["v"])
