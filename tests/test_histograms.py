@@ -23,3 +23,20 @@ def test_blocks_keep_bins_and_changed_values(spark):
     scored = with_values(table, "score", lambda pdf, bins: pdf["user_id"].to_numpy() * 1.0)
     found = histogram_pass(scored, lambda pdf, bins: iter([(bins[:, 0], [np.ones(len(pdf)), pdf["score"].to_numpy()])]), 3, 2, together=7)
     assert found.tolist() == [[50, sum(range(0, 100, 2))], [25, sum(range(1, 50, 2))], [25, sum(range(51, 100, 2))]]
+
+
+def test_small_histograms_need_no_shuffle(spark):
+    rows = spark.range(0, 1000, 1, 4).select(F.col("id").alias("user_id"), F.array((F.col("id") % 3).cast("int")).alias("bins"))
+    context = spark.sparkContext
+    context.setJobGroup("one small histogram", "")
+    found = histogram_pass(rows, lambda pdf, bins: iter([(bins[:, 0], [np.ones(len(pdf))])]), 3, 1)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(i) for i in context.statusTracker().getJobIdsForGroup("one small histogram")]
+    assert found[:, 0].tolist() == [334, 333, 333] and sum(len(job.stageIds) for job in jobs) == 1
+
+
+def test_large_histograms_are_added_up_by_cell(spark):
+    rows = spark.range(0, 1000, 1, 4).select(F.col("id").alias("user_id"), F.array((F.col("id") % 3).cast("int")).alias("bins"))
+    found = histogram_pass(rows, lambda pdf, bins: iter([(bins[:, 0] * 10_000, [np.ones(len(pdf)), pdf["user_id"].to_numpy() * 1.0])]), 20_001, 2)
+    assert found[::10_000].tolist() == [[334, sum(range(0, 1000, 3))], [333, sum(range(1, 1000, 3))], [333, sum(range(2, 1000, 3))]]
+    assert found.sum() == 1000 + sum(range(1000))
