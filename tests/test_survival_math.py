@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from retainlab.models.cox import _partition_sums, efron_terms
+from retainlab.models.cox import _duration_sums, _partition_sums, _products, efron_terms
 from retainlab.operators.survival_eval import concordance_index
 
 
@@ -59,3 +59,18 @@ def test_cox_sums_leave_a_partition_once():
     batch = pa.RecordBatch.from_pydict({"d": [1.0, 2.0, 2.0], "e": [True, False, True], "x": [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]]})
     once, twice = (pa.Table.from_batches(_partition_sums(iter([batch] * n), np.zeros(2))).to_pandas() for n in (1, 2))
     assert twice[["d", "slot"]].equals(once[["d", "slot"]]) and np.allclose(twice["v"], 2 * once["v"])
+
+
+def test_cox_hessian_needs_no_matrix_per_duration(spark):
+    rng = np.random.default_rng(5)
+    rows = [(float(d), bool(e), x) for d, e, x in zip(rng.integers(1, 8, 60), rng.random(60) < 0.7, rng.normal(size=(60, 3)).tolist())]
+    data = spark.createDataFrame(rows, "d double, e boolean, x array<double>").repartition(3)
+    beta = np.array([0.3, -0.2, 0.1])
+
+    def terms(b):
+        st = _duration_sums(data, b)
+        assert all(v.size <= 3 * len(st["d"]) for v in st.values())
+        return efron_terms(st, b, lambda every, tied: _products(data, b, st["d"], every, tied))
+
+    slopes = [(terms(beta + h)[1] - terms(beta - h)[1]) / 2e-5 for h in 1e-5 * np.eye(3)]
+    assert np.allclose(terms(beta)[2], slopes, atol=1e-4)
