@@ -24,3 +24,11 @@ def test_small_rates_are_plain_text(spark):
 def test_missing_column_fails(spark):
     found = Q.check_each_column(spark, {"users": spark.range(1)}, {"users": ["id", "plan"]}).collect()
     assert [(r.check, r.passed) for r in found] == [("column_id", True), ("column_plan", False)]
+
+
+def test_orphan_ids_are_counted_without_a_join(spark, capsys):
+    ids = lambda *values: spark.createDataFrame([(v,) for v in values], "user_id long")
+    found = Q.orphan_keys(ids(1, 1, 2, None), {"campaigns": ids(1, 3, 3, None), "support_tickets": ids(2, 3, 4)})
+    assert sorted(map(tuple, found.collect())) == [("campaigns", 3, 2), ("support_tickets", 3, 1), ("support_tickets", 4, 1)]
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
