@@ -1,9 +1,10 @@
 """Histograms of the tree models: whole sums from few rows at a time."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from retainlab.models.trees import binned_table, histogram_pass, with_values
+from retainlab.models.trees import bin_values, binned_table, histogram_pass, with_values
 
 
 def test_tasks_take_few_rows_at_a_time_and_count_them_all(spark):
@@ -40,3 +41,10 @@ def test_large_histograms_are_added_up_by_cell(spark):
     found = histogram_pass(rows, lambda pdf, bins: iter([(bins[:, 0] * 10_000, [np.ones(len(pdf)), pdf["user_id"].to_numpy() * 1.0])]), 20_001, 2)
     assert found[::10_000].tolist() == [[334, sum(range(0, 1000, 3))], [333, sum(range(1, 1000, 3))], [333, sum(range(2, 1000, 3))]]
     assert found.sum() == 1000 + sum(range(1000))
+
+
+def test_a_bin_takes_one_byte_unless_there_are_too_many():
+    values = pa.array([[0.5, 2.0], [300.0, 1.0]])
+    few, many = bin_values(values, [[0.0, 1.0], [1.0]]), bin_values(values, [list(range(300)), [1.0]])
+    assert few.tolist() == [[1, 1], [2, 0]] and few.itemsize == 1
+    assert many.tolist() == [[1, 1], [300, 0]]
