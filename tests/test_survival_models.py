@@ -6,6 +6,7 @@ import pytest
 from retainlab.models import forests
 from retainlab.models.forests import fit_boosted_survival, fit_survival_forest
 from retainlab.operators.survival_eval import calibration, concordance_index
+from retainlab.plans.survival import train_survival_models
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,15 @@ def test_stored_scores_change_no_tree(users, monkeypatch):
     stored = fit()
     assert (stored.forest.feat == whole.forest.feat).all() and (stored.forest.thr == whole.forest.thr).all()
     assert np.allclose(stored.forest.leaf["value"], whole.forest.leaf["value"]) and np.allclose(stored.baseline, whole.baseline)
+
+
+def test_both_tree_models_share_one_search_for_bins(spark, users, monkeypatch):
+    def no_second_search(*_):
+        raise AssertionError("the bins are known")
+
+    monkeypatch.setattr(forests, "fit_bins", no_second_search)
+    for name, settings in (("fit_boosted_survival", {"n_trees": 2}), ("fit_survival_forest", {"n_trees": 2})):
+        fit = getattr(forests, name)
+        monkeypatch.setattr(f"retainlab.plans.survival.{name}", lambda *rows, fit=fit, settings=settings, **known: fit(*rows, **known, **settings))
+    models = train_survival_models(spark, users.withColumn("is_test", users.user_id % 4 == 0))
+    assert models["boosted"]["model"].forest.edges == models["forest"]["model"].forest.edges
